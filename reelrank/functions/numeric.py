@@ -53,7 +53,7 @@ def utc_wall_clock(ts: Column) -> Column:
     Computed from epoch microseconds, so the session time zone does not
     enter the result.
     """
-    return F.timestampadd("MICROSECOND", F.unix_micros(ts),
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts),
                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 

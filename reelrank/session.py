@@ -51,10 +51,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the SparkContext at the shared folder so ``checkpoint()`` and
-    iterative MLlib jobs can cut lineage."""
+    """Make sure ``checkpoint()`` and iterative MLlib jobs can cut lineage.
+
+    A checkpoint folder the cluster already names is kept; otherwise one is
+    made below the shared folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     path = shared_dir(spark) + "/checkpoints"
-    spark.sparkContext.setCheckpointDir(path)
+    sc.setCheckpointDir(path)
     return path
 
 

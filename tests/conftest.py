@@ -25,13 +25,12 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="reelrank-tests-")
+    # Tests own their session, so they name the shared folder themselves.
     session = build_session(
         "local[4]", "reelrank-tests", shuffle_partitions=8,
         extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+               "spark.checkpoint.dir": os.path.join(scratch, "shared"),
                "spark.driver.memory": "4g"})
-    # Tests own their session, so they pick the shared folder themselves.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
     yield session
 
 

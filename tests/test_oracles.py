@@ -50,3 +50,35 @@ def test_matches_sql(spark, query, sql, data):
     from tests.conftest import data_dir
     path = data_dir(data)
     assert_same(query(spark, path), duck(path), sql)
+
+
+from reelrank.plans import merges, views
+
+MORE_CASES = [
+    (views.user_movie_state, views.USER_MOVIE_STATE_SQL),
+    (views.user_favorites, views.USER_FAVORITES_SQL),
+    (views.watchlist_view, views.WATCHLIST_VIEW_SQL),
+    (views.comments_with_rating, views.COMMENTS_WITH_RATING_SQL),
+    (views.recommendation_view, views.RECOMMENDATION_VIEW_SQL),
+    (views.favorites_vs_recommendations, views.FAVORITES_VS_RECOMMENDATIONS_SQL),
+    (views.accounts_by_email, views.ACCOUNTS_BY_EMAIL_SQL),
+    (views.recommendation_coverage, views.RECOMMENDATION_COVERAGE_SQL),
+    (views.recommendation_freshness, views.RECOMMENDATION_FRESHNESS_SQL),
+    (views.account_profile_summary, views.ACCOUNT_PROFILE_SUMMARY_SQL),
+    (views.exclude_seen, views.EXCLUDE_SEEN_SQL),
+    (views.top_n_per_user, views.TOP_N_PER_USER_SQL),
+    (merges.upsert_ratings, merges.UPSERT_RATINGS_SQL),
+    (merges.apply_watchlist_changes, merges.APPLY_WATCHLIST_CHANGES_SQL),
+    (merges.toggle_watchlist, merges.TOGGLE_WATCHLIST_SQL),
+    (merges.append_comments, merges.APPEND_COMMENTS_SQL),
+    (merges.register_accounts, merges.REGISTER_ACCOUNTS_SQL),
+    (merges.prune_rated_recommendations, merges.PRUNE_RATED_RECOMMENDATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", MORE_CASES, ids=[q.__name__ for q, _ in MORE_CASES])
+def test_views_and_merges_match_sql(spark, query, sql, data):
+    from tests.conftest import data_dir
+    path = data_dir(data)
+    assert_same(query(spark, path), duck(path), sql)
