@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions import titles
-from reelrank.functions.numeric import counted_rating, is_value, round_half_up
+from reelrank.functions.numeric import counted_rating, round_half_up
 from reelrank.operators.numbering import number_rows
 
 # Rating-count bands of the analytics page: (label, lowest count, highest
@@ -28,20 +28,33 @@ ACTIVITY_BANDS = (
 )
 
 
-def movie_rating_stats(ratings: DataFrame, min_ratings: int = 0) -> DataFrame:
-    """rating_count and mean_rating per non-null movie_id of raw ratings."""
+def movie_totals(ratings: DataFrame) -> DataFrame:
+    """Per non-null movie_id: rating_count and rating_sum of valid ratings.
+
+    The additive form of the movie statistics: jobs compute it once and
+    derive every per-movie and per-genre report from it.
+    """
     rating = counted_rating(F.col("rating"))
-    stats = (ratings.filter(F.col("movie_id").isNotNull())
-             .groupBy("movie_id")
-             .agg(F.count(rating).alias("rating_count"), F.avg(rating).alias("mean_rating")))
+    return (ratings.filter(F.col("movie_id").isNotNull())
+            .groupBy("movie_id")
+            .agg(F.count(rating).alias("rating_count"), F.sum(rating).alias("rating_sum")))
+
+
+def movie_rating_stats(ratings: DataFrame | None, min_ratings: int = 0,
+                       totals: DataFrame | None = None) -> DataFrame:
+    """rating_count and mean_rating per non-null movie_id of raw ratings."""
+    totals = movie_totals(ratings) if totals is None else totals
+    stats = totals.select("movie_id", "rating_count",
+                          F.try_divide(F.col("rating_sum"), F.col("rating_count")).alias("mean_rating"))
     if min_ratings > 0:
         stats = stats.filter(F.col("rating_count") >= min_ratings)
     return stats
 
 
-def ranked_movie_rating_stats(ratings: DataFrame, min_ratings: int = 0) -> DataFrame:
+def ranked_movie_rating_stats(ratings: DataFrame | None, min_ratings: int = 0,
+                              totals: DataFrame | None = None) -> DataFrame:
     """movie_rating_stats numbered by rating_count desc, movie_id asc."""
-    stats = movie_rating_stats(ratings, min_ratings)
+    stats = movie_rating_stats(ratings, min_ratings, totals)
     return number_rows(stats, [F.col("rating_count").desc(), F.col("movie_id").asc()], name="rank")
 
 
@@ -55,22 +68,23 @@ def _top(df: DataFrame, order, limit: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def top_rated_movies(ratings: DataFrame, movies: DataFrame, min_ratings: int = 50,
-                     limit: int | None = 10) -> DataFrame:
+def top_rated_movies(ratings: DataFrame | None, movies: DataFrame, min_ratings: int = 50,
+                     limit: int | None = 10, totals: DataFrame | None = None) -> DataFrame:
     """Highest mean among movies with at least ``min_ratings`` ratings.
 
     The catalog join comes before the limit so unknown movies never take
     a place.  ``limit=None`` returns the whole ordered list.
     """
-    stats = movie_rating_stats(ratings, min_ratings)
+    stats = movie_rating_stats(ratings, min_ratings, totals)
     joined = stats.join(movies.select("movie_id", "title", "genres"), "movie_id")
     order = [F.col("mean_rating").desc(), F.col("rating_count").desc(), F.col("movie_id").asc()]
     ranked = _top(joined, order, limit) if limit is not None else number_rows(joined, order, name="rank")
     return ranked.select("rank", "movie_id", "title", "genres", "rating_count", "mean_rating")
 
 
-def most_rated_movies(ratings: DataFrame, movies: DataFrame, limit: int = 10) -> DataFrame:
-    stats = movie_rating_stats(ratings)
+def most_rated_movies(ratings: DataFrame | None, movies: DataFrame, limit: int = 10,
+                      totals: DataFrame | None = None) -> DataFrame:
+    stats = movie_rating_stats(ratings, totals=totals)
     joined = stats.join(movies.select("movie_id", "title", "genres"), "movie_id")
     order = [F.col("rating_count").desc(), F.col("movie_id").asc()]
     return _top(joined, order, limit).select("rank", "movie_id", "title", "genres", "rating_count")
@@ -94,15 +108,17 @@ def user_rating_counts(ratings: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("rows")))
 
 
-def most_active_users(ratings: DataFrame, limit: int = 10) -> DataFrame:
-    counts = user_rating_counts(ratings).select("user_id", "rating_count")
+def most_active_users(ratings: DataFrame | None, limit: int = 10,
+                      user_counts: DataFrame | None = None) -> DataFrame:
+    counts = (user_rating_counts(ratings) if user_counts is None else user_counts).select("user_id", "rating_count")
     order = [F.col("rating_count").desc(), F.col("user_id").asc()]
     return _top(counts, order, limit).select("rank", "user_id", "rating_count")
 
 
-def activity_bands(ratings: DataFrame, bands: Sequence[tuple] = ACTIVITY_BANDS) -> DataFrame:
+def activity_bands(ratings: DataFrame | None, bands: Sequence[tuple] = ACTIVITY_BANDS,
+                   user_counts: DataFrame | None = None) -> DataFrame:
     """Users per band of valid-rating count; every band present, 0 if empty."""
-    counts = user_rating_counts(ratings)
+    counts = user_rating_counts(ratings) if user_counts is None else user_counts
     band = F.lit(None).cast("string")
     for label, low, high in reversed(bands):
         cond = F.col("rating_count") >= low
@@ -111,7 +127,7 @@ def activity_bands(ratings: DataFrame, bands: Sequence[tuple] = ACTIVITY_BANDS)
         band = F.when(cond, F.lit(label)).otherwise(band)
     per_band = (counts.select(band.alias("band")).filter(F.col("band").isNotNull())
                 .groupBy("band").agg(F.count(F.lit(1)).alias("users")))
-    spark = ratings.sparkSession
+    spark = counts.sparkSession
     labels = spark.createDataFrame([(label, i + 1) for i, (label, _, _) in enumerate(bands)],
                                    "band string, band_order int")
     return (F.broadcast(labels).join(per_band, "band", "left")
@@ -179,19 +195,17 @@ def movie_genres(movies: DataFrame) -> DataFrame:
         .select("movie_id", (F.col("pos") + 1).cast("int").alias("position"), "genre")
 
 
-def rating_by_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def rating_by_genre(ratings: DataFrame | None, movies: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Mean over individual ratings per genre token.
 
     Ratings are summed per movie first (one row per movie), then spread to
     the movie's tokens, so the join input is catalog-sized.
     """
-    rating = counted_rating(F.col("rating"))
-    per_movie = (ratings.filter(F.col("movie_id").isNotNull() & is_value(F.col("rating")))
-                 .groupBy("movie_id")
-                 .agg(F.count(rating).alias("n"), F.sum(rating).alias("total")))
+    per_movie = (movie_totals(ratings) if totals is None else totals).filter(F.col("rating_count") > 0)
     joined = per_movie.join(movie_genres(movies), "movie_id")
     per_genre = joined.groupBy("genre").agg(
-        F.sum("n").alias("rating_count"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
+        F.sum("rating_count").alias("rating_count"),
+        (F.sum("rating_sum") / F.sum("rating_count")).alias("mean_rating"))
     ranked = number_rows(per_genre, [F.col("mean_rating").desc(), F.col("genre").asc()], name="rank")
     return ranked.select("genre", "rating_count", "mean_rating", "rank")
 
