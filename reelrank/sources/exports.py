@@ -49,7 +49,7 @@ def layout_columns(parsed: DataFrame, file_name: str, typed: bool = False) -> Da
     """The lines of one file as named columns, as text or cast to their types."""
     cols = []
     for i, (name, kind) in enumerate(LAYOUTS[file_name]):
-        value = F.element_at(F.col("fields"), i + 1)
+        value = F.try_element_at(F.col("fields"), F.lit(i + 1))
         cols.append((value.try_cast(kind) if typed and kind != "string" else value).alias(name))
     return parsed.filter(F.col("file_name") == file_name).select("line_no", *cols)
 
