@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions import titles
@@ -66,35 +66,44 @@ def movie_detail(movies: DataFrame, ratings: DataFrame) -> DataFrame:
                     F.coalesce(round_half_up(F.col("mean_rating"), 1), F.lit(0.0)).alias("mean_rating")))
 
 
-def search_movies(movies: DataFrame, ratings: DataFrame, searches: DataFrame, limit: int = 100) -> DataFrame:
-    """Run many catalog searches at once.
+def _stripped(value) -> str:
+    return "" if value is None else str(value).strip(" \t\r\n")
 
-    ``searches`` has (search_id, query, genre, year).  Values are stripped;
-    empty ones are ignored and the rest must all hold: case-insensitive
-    literal substring of the title, case-insensitive whole genre token,
-    title ending in '(year)'.  Each search keeps its first ``limit``
-    matches by movie_id, then gains rating statistics.
 
-    The searches are a small request list and are broadcast; the catalog
-    is scanned once for all of them.
+def search_movies(movies: DataFrame, ratings: DataFrame, searches, limit: int = 100) -> DataFrame:
+    """Run a list of catalog searches at once.
+
+    ``searches`` holds (search_id, query, genre, year) request tuples.
+    Values are stripped; empty ones are ignored and the rest must all hold:
+    case-insensitive literal substring of the title, case-insensitive whole
+    genre token, title ending in '(year)'.  Each search keeps its first
+    ``limit`` matches by movie_id, then gains rating statistics.
+
+    Every search becomes its own filtered scan with literal predicates (the
+    year test reaches the Parquet reader as a pushed filter) and a top-k
+    by movie_id; the branches are unioned.  Statistics are aggregated only
+    for the matched movies, at most ``limit`` per search, so that key set is
+    broadcast to the ratings scan.
     """
-    ws = r"^[ \t\r\n]+|[ \t\r\n]+$"
-    s = searches.select(
-        F.col("search_id").cast("int").alias("search_id"),
-        F.lower(F.regexp_replace(F.coalesce(F.col("query"), F.lit("")), ws, "")).alias("_q"),
-        F.lower(F.regexp_replace(F.coalesce(F.col("genre"), F.lit("")), ws, "")).alias("_g"),
-        F.regexp_replace(F.coalesce(F.col("year").cast("string"), F.lit("")), ws, "").alias("_y"))
-    m = movies.select("movie_id", "title", "genres",
-                      F.lower(F.col("title")).alias("_lt"),
-                      F.transform(titles.genre_tokens(F.col("genres")), lambda x: F.lower(x)).alias("_tokens"))
-    cond = ((F.col("_q") == "") | (F.instr(F.col("_lt"), F.col("_q")) > 0)) \
-        & ((F.col("_g") == "") | F.coalesce(F.array_contains(F.col("_tokens"), F.col("_g")), F.lit(False))) \
-        & ((F.col("_y") == "") | F.col("title").endswith(F.concat(F.lit("("), F.col("_y"), F.lit(")"))))
-    matches = m.join(F.broadcast(s), cond, "inner")
-    w = Window.partitionBy("search_id").orderBy(F.col("movie_id").asc())
-    first = matches.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= limit)
-    stats = movie_rating_stats(ratings)
-    return (first.join(stats, "movie_id", "left")
+    branches = []
+    for search_id, query, genre, year in searches:
+        q, g, y = _stripped(query).lower(), _stripped(genre).lower(), _stripped(year)
+        cond = F.lit(True)
+        if q:
+            cond = cond & (F.instr(F.lower(F.col("title")), F.lit(q)) > 0)
+        if g:
+            tokens = F.transform(titles.genre_tokens(F.col("genres")), lambda x: F.lower(x))
+            cond = cond & F.coalesce(F.array_contains(tokens, F.lit(g)), F.lit(False))
+        if y:
+            cond = cond & F.col("title").endswith(f"({y})")
+        branches.append(movies.filter(cond).select(F.lit(int(search_id)).alias("search_id"), "movie_id", "title",
+                                                   "genres").orderBy("movie_id").limit(limit))
+    matches = branches[0]
+    for branch in branches[1:]:
+        matches = matches.unionByName(branch)
+    keys = matches.select("movie_id").distinct()
+    stats = movie_rating_stats(ratings.join(F.broadcast(keys), "movie_id", "left_semi"))
+    return (matches.join(stats, "movie_id", "left")
             .select("search_id", "movie_id", "title",
                     titles.display_title(F.col("title")).alias("display_title"), "genres",
                     F.coalesce(F.col("rating_count"), F.lit(0)).alias("rating_count"), "mean_rating"))

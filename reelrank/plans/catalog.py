@@ -91,8 +91,7 @@ SEARCHES = (
 def search_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the search list against the catalog, 100 matches per search."""
     t = Tables(spark, data_dir)
-    searches = spark.createDataFrame(list(SEARCHES), "search_id int, query string, genre string, year string")
-    return catalog.search_movies(t.movies, t.ratings, searches)
+    return catalog.search_movies(t.movies, t.ratings, SEARCHES)
 
 
 SEARCH_MOVIES_SQL = f"""

@@ -124,9 +124,7 @@ def test_quality_report_flags(movies):
 
 
 def test_search_rules(spark, movies, ratings):
-    searches = spark.createDataFrame(
-        [(1, "", "drama", ""), (2, "c++", "", ""), (3, "", "", "2001"), (4, " ", " ", " ")],
-        "search_id int, query string, genre string, year string")
+    searches = [(1, "", "drama", ""), (2, "c++", "", ""), (3, "", "", "2001"), (4, " ", " ", " ")]
     got = {}
     for r in catalog.search_movies(movies, ratings, searches).collect():
         got.setdefault(r.search_id, []).append(r.movie_id)
