@@ -82,30 +82,38 @@ def read_typed_csv(spark: SparkSession, location: str, file_name: str) -> DataFr
 
 def validation_report(parsed: DataFrame) -> DataFrame:
     """One row per export file: lines, wrong field counts, unparsable
-    numbers and duplicated ids."""
-    out = None
-    for file_name, layout in LAYOUTS.items():
-        text = layout_columns(parsed, file_name)
-        counts = parsed.filter(F.col("file_name") == file_name).agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("field_count") != len(layout)).alias("bad_field_counts"))
-        bad_number = F.lit(False)
-        for name, kind in layout:
+    numbers and duplicated ids.
+
+    Two passes over the lines whatever the number of layouts: one
+    aggregation by file for counts and parse failures, one for the ids
+    that occur more than once.
+    """
+    file_name = F.col("file_name")
+    expected = F.lit(None).cast("int")
+    bad_number = F.lit(False)
+    key = F.lit(None).cast("bigint")
+    for name, layout in LAYOUTS.items():
+        expected = F.when(file_name == name, F.lit(len(layout))).otherwise(expected)
+        failures = F.lit(False)
+        for i, (_, kind) in enumerate(layout):
             if kind != "string":
-                bad_number = bad_number | (F.col(name).isNull() | F.col(name).try_cast(kind).isNull())
-        numbers = text.agg(F.count_if(bad_number).alias("bad_numbers"))
-        _, key = TARGET_TABLES[file_name]
-        if key:
-            dups = (text.groupBy(F.col(key).try_cast("bigint").alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-                    .agg(F.count_if(F.col("_n") > 1).alias("duplicate_ids")))
-        else:
-            dups = text.agg(F.lit(0).cast("bigint").alias("duplicate_ids"))
-        one = (counts.unionByName(numbers, allowMissingColumns=True).unionByName(dups, allowMissingColumns=True)
-               .agg(F.max("lines").alias("lines"), F.max("bad_field_counts").alias("bad_field_counts"),
-                    F.max("bad_numbers").alias("bad_numbers"), F.max("duplicate_ids").alias("duplicate_ids"))
-               .select(F.lit(file_name).alias("file_name"), "*"))
-        out = one if out is None else out.unionByName(one)
-    return out
+                value = F.try_element_at(F.col("fields"), F.lit(i + 1))
+                failures = failures | value.isNull() | value.try_cast(kind).isNull()
+        bad_number = F.when(file_name == name, failures).otherwise(bad_number)
+        if TARGET_TABLES[name][1]:
+            key = F.when(file_name == name, F.try_element_at(F.col("fields"), F.lit(1)).try_cast("bigint")).otherwise(key)
+    known = parsed.filter(file_name.isin(*LAYOUTS))
+    counts = known.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("field_count") != expected).alias("bad_field_counts"),
+        F.count_if(bad_number).alias("bad_numbers"))
+    keyed = [n for n in LAYOUTS if TARGET_TABLES[n][1]]
+    dups = (known.filter(file_name.isin(*keyed)).groupBy("file_name", key.alias("_k"))
+            .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+            .groupBy("file_name").agg(F.count(F.lit(1)).alias("duplicate_ids")))
+    return (counts.join(dups, "file_name", "left")
+            .select("file_name", "lines", "bad_field_counts", "bad_numbers",
+                    F.coalesce(F.col("duplicate_ids"), F.lit(0)).alias("duplicate_ids")))
 
 
 def check_export(parsed: DataFrame) -> dict[str, int]:
