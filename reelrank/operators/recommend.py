@@ -40,10 +40,16 @@ class AlsSettings:
 
 
 def train_als(training: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel:
-    """Fit explicit, non-negative ALS on (user_id int, movie_id int, rating float)."""
+    """Fit explicit, non-negative ALS on (user_id int, movie_id int, rating float).
+
+    The factor blocks follow the cluster's default parallelism, so each
+    iteration's shuffles use every core once.
+    """
+    blocks = max(1, training.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg_param,
               seed=settings.seed, nonnegative=True, implicitPrefs=False,
               userCol="user_id", itemCol="movie_id", ratingCol="rating",
+              numUserBlocks=blocks, numItemBlocks=blocks,
               coldStartStrategy="drop", checkpointInterval=10)
     return als.fit(training.select("user_id", "movie_id", "rating"))
 
