@@ -114,6 +114,35 @@ def catalog_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_quality_report(Tables(spark, data_dir).movies)
 
 
+CATALOG_QUALITY_REPORT_SQL = f"""
+WITH t AS (SELECT movie_id, genre, count(*) AS times
+           FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies WHERE genres IS NOT NULL)
+           GROUP BY movie_id, genre),
+spell AS (SELECT lower(genre) AS lg, count(DISTINCT genre) AS spellings FROM t GROUP BY 1),
+tf AS (SELECT t.movie_id,
+              max(CASE WHEN s.spellings > 1 THEN 1 ELSE 0 END) AS case_variant_token,
+              max(CASE WHEN regexp_matches(t.genre, '^[ \t\r\n]|[ \t\r\n]$') THEN 1 ELSE 0 END) AS padded_token,
+              max(CASE WHEN t.times > 1 THEN 1 ELSE 0 END) AS repeated_token
+       FROM t JOIN spell s ON s.lg = lower(t.genre) GROUP BY t.movie_id),
+f AS (SELECT m.movie_id,
+             CASE WHEN {FIRST_YEAR_SQL} IS NULL THEN 1 ELSE 0 END AS no_year,
+             CASE WHEN len(regexp_extract_all(title, '\\(([0-9]{{4}})\\)', 1)) >= 2 THEN 1 ELSE 0 END AS several_years,
+             CASE WHEN {FIRST_YEAR_SQL} IS NOT NULL AND {TRAILING_YEAR_SQL} IS NULL THEN 1 ELSE 0 END AS year_not_trailing,
+             CASE WHEN genres IS NULL THEN 1 ELSE 0 END AS null_genres,
+             CASE WHEN genres = '' THEN 1 ELSE 0 END AS empty_genres,
+             coalesce(tf.case_variant_token, 0) AS case_variant_token, coalesce(tf.padded_token, 0) AS padded_token,
+             coalesce(tf.repeated_token, 0) AS repeated_token
+      FROM movies m LEFT JOIN tf USING (movie_id))
+SELECT 'no_year' AS issue, sum(no_year) AS movies FROM f
+UNION ALL SELECT 'several_years', sum(several_years) FROM f
+UNION ALL SELECT 'year_not_trailing', sum(year_not_trailing) FROM f
+UNION ALL SELECT 'null_genres', sum(null_genres) FROM f
+UNION ALL SELECT 'empty_genres', sum(empty_genres) FROM f
+UNION ALL SELECT 'case_variant_token', sum(case_variant_token) FROM f
+UNION ALL SELECT 'padded_token', sum(padded_token) FROM f
+UNION ALL SELECT 'repeated_token', sum(repeated_token) FROM f"""
+
+
 def movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ratings of every catalog movie (the default request)."""
     t = Tables(spark, data_dir)

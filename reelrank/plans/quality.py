@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import profile, ratings as rating_ops
-from reelrank.sources.tables import TABLE_NAMES, Tables
+from reelrank.sources.tables import SCHEMAS, TABLE_NAMES, Tables
 
 # Prepared ratings in SQL: cleanup, then the newest row per pair
 # (greatest timestamp, null lowest, then higher rating).
@@ -40,6 +40,12 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.null_profile({name: getattr(t, name) for name in TABLE_NAMES})
 
 
+NULL_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) - count({f.name}) AS null_count, "
+    f"count(*) AS total_rows FROM {t}"
+    for t in TABLE_NAMES for f in SCHEMAS[t].fields)
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicated key values on the catalog, users, accounts and ratings,
     ratings both raw and prepared."""
@@ -57,6 +63,19 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.duplicate_keys(checks)
 
 
+def _duplicates_sql(table: str, keys: str, stage: str, source: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{keys}' AS key_columns, '{stage}' AS stage, "
+            f"(SELECT count(*) FROM (SELECT {keys} FROM {source} GROUP BY {keys} HAVING count(*) > 1)) "
+            f"AS duplicate_keys")
+
+
+DUPLICATE_KEYS_SQL = "WITH " + PREPARED_RATINGS_CTE + "\n" + "\nUNION ALL ".join(
+    [_duplicates_sql("movies", "movie_id", "raw", "movies"), _duplicates_sql("users", "user_id", "raw", "users"),
+     _duplicates_sql("accounts", "user_id", "raw", "accounts"), _duplicates_sql("accounts", "email", "raw", "accounts")]
+    + [_duplicates_sql("ratings", keys, stage, "ratings" if stage == "raw" else "prepared")
+       for keys in ("movie_id", "user_id", "user_id,movie_id") for stage in ("raw", "prepared")])
+
+
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.numeric_summary(Tables(spark, data_dir).ratings)
 

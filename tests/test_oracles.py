@@ -33,6 +33,9 @@ CASES = [
     (catalog.movie_ratings, catalog.MOVIE_RATINGS_SQL),
     (catalog.enriched_catalog, catalog.ENRICH_MOVIE_CATALOG_SQL),
     (quality.table_counts, quality.TABLE_COUNTS_SQL),
+    (quality.null_profile, quality.NULL_PROFILE_SQL),
+    (quality.duplicate_keys, quality.DUPLICATE_KEYS_SQL),
+    (catalog.catalog_quality_report, catalog.CATALOG_QUALITY_REPORT_SQL),
     (quality.numeric_summary, quality.NUMERIC_SUMMARY_SQL),
     (quality.quartile_summary, quality.QUARTILE_SUMMARY_SQL),
     (quality.activity_histogram, quality.ACTIVITY_HISTOGRAM_SQL),
