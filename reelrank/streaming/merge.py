@@ -1,12 +1,25 @@
 """The web-action merge run continuously over the action stream.
 
-Each micro-batch appends its de-duplicated actions to an action log (one
-delta per batch id), then rebuilds the four tables from the stored tables
-and the whole log with the batch merge, writes them as version
-``tables/v<batch id>`` and records that version last.  Because every
-version is computed from the de-duplicated log in seq order, effects
-follow seq order even when a lower seq arrives late, and no version can
-hold an action applied twice.  Readers use the last recorded version.
+The merged tables are kept as the stored tables plus per-batch overlays
+(merge on read), so a micro-batch writes work proportional to what it
+touched, never a copy of the stored tables:
+
+* every batch appends its de-duplicated actions to an action log;
+* ratings and watchlist: for each (user, movie) pair the batch touches, the
+  pair's final rows are recomputed from the stored rows and the whole log
+  of that pair only, and written as the batch's overlay.  A later overlay
+  of a pair supersedes earlier ones, because each is computed from all
+  actions of the pair seen so far;
+* accounts: registrations are renumbered from the whole log of
+  registrations (ids depend on every lower seq) and written as the batch's
+  snapshot of new accounts;
+* comments: the batch's comments are written as an overlay; a comment by an
+  account registered earlier in the batch order is named at read time.
+
+A batch is visible once its id is recorded in ``_versions`` (written last),
+and readers only use overlays of recorded batches, so no version exposes an
+action twice or half a batch.  Effects follow seq order even when a lower
+seq arrives late, because every overlay is recomputed from the log.
 """
 
 from __future__ import annotations
@@ -15,21 +28,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.plans.jobs import MERGED_TABLES, merge_tables
+from reelrank.operators import merge
+from reelrank.plans.jobs import MERGED_TABLES
 from reelrank.session import new_work_dir
 from reelrank.streaming import source
 from reelrank.sources.snapshots import path_exists
 from reelrank.sources.tables import SCHEMAS, read_table, table_path
 
 VERSIONS = T.StructType([T.StructField("version", T.LongType())])
+PAIR = merge.PAIR
+WATCHLIST_KINDS = (merge.WATCHLIST_ADD, merge.WATCHLIST_REMOVE, merge.WATCHLIST_TOGGLE)
 
+_PAIR_KEYS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("movie_id", T.LongType())])
+_REGISTERED = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("username", T.StringType()),
+                            T.StructField("email", T.StringType()), T.StructField("seq", T.LongType())])
+_COMMENTS = T.StructType(list(SCHEMAS["movie_comments"].fields) + [T.StructField("seq", T.LongType())])
 
-def _current_version(spark: SparkSession, root: str) -> int | None:
-    path = f"{root}/_versions"
+
+def _overlay_path(root: str, part: str, batch_id: int) -> str:
+    return f"{root}/overlays/{part}/batch_id={batch_id}"
+
+
+def _read_overlay(spark: SparkSession, root: str, part: str, schema, version: int) -> DataFrame:
+    path = f"{root}/overlays/{part}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
+    return spark.read.parquet(path).filter(F.col("batch_id") <= version)
+
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    path = f"{root.rstrip('/')}/_versions"
     if not path_exists(spark, path):
         return None
-    row = spark.read.schema(VERSIONS).parquet(path).agg(F.max("version").alias("v")).first()
-    return row["v"]
+    return spark.read.schema(VERSIONS).parquet(path).agg(F.max("version").alias("v")).first()["v"]
+
+
+def _touched(batch: DataFrame, kinds) -> DataFrame:
+    return batch.filter(F.col("kind").isin(*kinds)).select(*PAIR).distinct()
+
+
+def _restrict(df: DataFrame, keys: DataFrame) -> DataFrame:
+    k = keys.select(F.col("user_id").alias("_u"), F.col("movie_id").alias("_m"))
+    return df.join(k, df["user_id"].eqNullSafe(k["_u"]) & df["movie_id"].eqNullSafe(k["_m"]), "left_semi")
+
+
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stored: dict[str, DataFrame],
+                root: str) -> None:
+    """Write the overlays of one de-duplicated batch, then record it."""
+    source.write_delta(batch, root, batch_id)
+    log = source.read_deltas(spark, root, SCHEMAS["web_actions"]).filter(F.col("batch_id") <= batch_id) \
+        .drop("batch_id")
+
+    rated = _touched(batch, [merge.RATE])
+    ratings = merge.upsert_ratings(_restrict(stored["ratings"], rated), _restrict(log, rated))
+    ratings.write.mode("overwrite").parquet(_overlay_path(root, "ratings", batch_id))
+
+    saved = _touched(batch, WATCHLIST_KINDS)
+    saved.write.mode("overwrite").parquet(_overlay_path(root, "watchlist_keys", batch_id))
+    watchlist = merge.replay_watchlist(_restrict(stored["watchlist"], saved), _restrict(log, saved))
+    watchlist.write.mode("overwrite").parquet(_overlay_path(root, "watchlist", batch_id))
+
+    registrations = log.filter(F.col("kind") == merge.REGISTER)
+    merge.registered_accounts(stored["accounts"], registrations).write.mode("overwrite").parquet(
+        _overlay_path(root, "accounts", batch_id))
+
+    comments = merge.new_comments(batch, stored["accounts"], keep_seq=True)
+    comments.write.mode("overwrite").parquet(_overlay_path(root, "movie_comments", batch_id))
+
+    spark.createDataFrame([(batch_id,)], VERSIONS).write.mode("append").parquet(f"{root}/_versions")
 
 
 def start_web_action_merge(spark: SparkSession, actions_source: str, stored_dir: str, root: str,
@@ -37,33 +103,63 @@ def start_web_action_merge(spark: SparkSession, actions_source: str, stored_dir:
     source.use_rocksdb_state(spark)
     root = root.rstrip("/")
     stream = source.distinct_actions(source.action_stream(spark, actions_source, max_files_per_trigger))
+    stored = {name: read_table(spark, stored_dir, name) for name in MERGED_TABLES}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        source.write_delta(batch, root, batch_id)
-        log = source.read_deltas(spark, root, SCHEMAS["web_actions"])
-        stored = {name: read_table(spark, stored_dir, name) for name in MERGED_TABLES}
-        target = f"{root}/tables/v{batch_id}"
-        for name, df in merge_tables(stored, log).items():
-            df.select(*[f.name for f in SCHEMAS[name].fields if f.name in df.columns]) \
-              .write.mode("overwrite").parquet(table_path(target, name))
-        spark.createDataFrame([(batch_id,)], VERSIONS).write.mode("append").parquet(f"{root}/_versions")
+        apply_batch(spark, batch, batch_id, stored, root)
 
     return source.start(stream, root, on_batch, available_now)
 
 
-def read_merged(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    version = _current_version(spark, root.rstrip("/"))
+def _latest_pairs(rows: DataFrame) -> DataFrame:
+    """Rows of each pair from the latest batch that touched it."""
+    newest = rows.groupBy(*PAIR).agg(F.max("batch_id").alias("_newest"))
+    n = newest.select(F.col("user_id").alias("_u"), F.col("movie_id").alias("_m"), "_newest")
+    cond = rows["user_id"].eqNullSafe(n["_u"]) & rows["movie_id"].eqNullSafe(n["_m"]) \
+        & (rows["batch_id"] == n["_newest"])
+    return rows.join(n, cond, "left_semi")
+
+
+def read_merged(spark: SparkSession, stored_dir: str, root: str, name: str,
+                version: int | None = None) -> DataFrame:
+    """Table ``name`` as of a recorded batch (default: the latest one)."""
+    root = root.rstrip("/")
+    stored = read_table(spark, stored_dir, name)
+    version = current_version(spark, root) if version is None else version
     if version is None:
-        return None
-    return read_table(spark, f"{root.rstrip('/')}/tables/v{version}", name)
+        return stored
+    cols = [f.name for f in SCHEMAS[name].fields]
+    if name == "ratings":
+        overlay = _latest_pairs(_read_overlay(spark, root, "ratings", SCHEMAS["ratings"], version))
+        return merge.without_pairs(stored, overlay).select(*cols).unionByName(overlay.select(*cols))
+    if name == "watchlist":
+        keys = _read_overlay(spark, root, "watchlist_keys", _PAIR_KEYS, version)
+        newest = keys.groupBy(*PAIR).agg(F.max("batch_id").alias("batch_id"))
+        rows = _read_overlay(spark, root, "watchlist", SCHEMAS["watchlist"], version)
+        rows = rows.join(newest, [rows["user_id"].eqNullSafe(newest["user_id"]),
+                                  rows["movie_id"].eqNullSafe(newest["movie_id"]),
+                                  rows["batch_id"] == newest["batch_id"]], "left_semi")
+        return merge.without_pairs(stored, newest).select(*cols).unionByName(rows.select(*cols))
+    registered = _read_overlay(spark, root, "accounts", _REGISTERED, version).filter(
+        F.col("batch_id") == version).drop("batch_id")
+    if name == "accounts":
+        created = registered.select("user_id", "username", "email", F.lit(None).cast("string").alias("password_hash"))
+        return stored.select(*cols).unionByName(created)
+    if name == "movie_comments":
+        comments = _read_overlay(spark, root, "movie_comments", _COMMENTS, version)
+        new = registered.select("user_id", F.col("username").alias("_new_name"), F.col("seq").alias("_reg_seq"))
+        named = (comments.join(new, "user_id", "left")
+                 .withColumn("username", F.coalesce(F.col("username"),
+                                                    F.when(F.col("_reg_seq") < F.col("seq"), F.col("_new_name")))))
+        return stored.select(*cols).unionByName(named.select(*cols))
+    raise ValueError(name)
 
 
 def merge_counts(spark: SparkSession, stored_dir: str, root: str) -> DataFrame:
     rows = []
     for name in MERGED_TABLES:
         before = read_table(spark, stored_dir, name).count()
-        merged = read_merged(spark, root, name)
-        rows.append((name, before, before if merged is None else merged.count()))
+        rows.append((name, before, read_merged(spark, stored_dir, root, name).count()))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
 

@@ -22,7 +22,8 @@ def fresh(prefix: str) -> str:
 
 
 def bag(df):
-    return Counter(tuple(r) for r in df.collect())
+    # NaN never equals itself, so it is counted under a marker.
+    return Counter(tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in df.collect())
 
 
 def test_refresh_publishes_reads_back_and_replaces(spark, tiny):

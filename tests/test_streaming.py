@@ -93,7 +93,9 @@ def test_movie_activity_counts_late_rows(spark, tiny):
 
 
 def bag(df, cols):
-    return Counter(tuple(r) for r in df.select(*cols).collect())
+    # NaN never equals itself, so it is counted under a marker.
+    return Counter(tuple("NaN" if isinstance(v, float) and v != v else v for v in r)
+                   for r in df.select(*cols).collect())
 
 
 def test_comment_stream_equals_batch_append(spark, odd):
@@ -109,7 +111,10 @@ def test_comment_stream_equals_batch_append(spark, odd):
     assert bag(got, got.columns) == bag(want, got.columns)
 
 
-def test_stream_merge_equals_batch_merge(spark, tiny):
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_stream_merge_equals_batch_merge(spark, data):
+    from tests.conftest import data_dir
+    tiny = data_dir(data)
     files = split_actions(tiny, parts=3)
     src, root = staged(files, 1), fresh("stream-merge")
     stream_merge.start_web_action_merge(spark, src, tiny, root, max_files_per_trigger=1).awaitTermination()
@@ -119,4 +124,4 @@ def test_stream_merge_equals_batch_merge(spark, tiny):
     want = merge_tables(stored, read_table(spark, tiny, "web_actions"))
     for name in MERGED_TABLES:
         cols = [f.name for f in SCHEMAS[name].fields if f.name in want[name].columns]
-        assert bag(stream_merge.read_merged(spark, root, name), cols) == bag(want[name], cols), name
+        assert bag(stream_merge.read_merged(spark, tiny, root, name), cols) == bag(want[name], cols), name
