@@ -15,8 +15,15 @@ of ratings, becomes one straggler task that must sort the whole group.
    window whose groups have at most one row per partition;
 4. join the offsets back on (group, partition).
 
-The range exchange is shared by both branches (exchange reuse), so both
-see identical partitions.  The order must be total up to identical rows.
+Steps 3 and 4 must see exactly the partitions of step 1, so the sorted
+ranges are written once with a reliable ``checkpoint()`` to the cluster's
+checkpoint folder: both branches read the same files, and a lost executor
+re-reads them instead of re-sampling different range bounds.  (Relying on
+exchange reuse is not enough: column pruning gives the two branches
+different exchanges.)  The order must be total up to rows that are equal in
+every order column; such rows get consecutive positions in any order.  A
+random salt is the last sort key, so even a group of identical copies is
+split across ranges.
 """
 
 from __future__ import annotations
@@ -26,6 +33,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.session import ensure_checkpoint_dir
+
 
 def _as_column(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -40,11 +49,14 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], by: Sequence[str]
     """
     by = list(by)
     order_cols = [_as_column(c) for c in order]
-    sort_cols = [F.col(k).asc_nulls_first() for k in by] + order_cols
-    ranged = (df.repartitionByRange(*sort_cols)
+    sort_cols = [F.col(k).asc_nulls_first() for k in by] + order_cols + [F.col("_salt")]
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (df.withColumn("_salt", F.rand(7))
+                .repartitionByRange(*sort_cols)
                 .sortWithinPartitions(*sort_cols)
                 .withColumn("_part", F.spark_partition_id())
-                .withColumn("_ordinal", F.monotonically_increasing_id()))
+                .withColumn("_ordinal", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
     blocks = ranged.groupBy(*by, "_part").agg(
         F.min("_ordinal").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

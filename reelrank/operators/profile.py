@@ -61,6 +61,35 @@ def duplicate_keys(checks: Sequence[tuple[str, Sequence[str], str, DataFrame]])
     return out
 
 
+def rating_duplicate_keys(ratings: DataFrame, is_valid) -> DataFrame:
+    """Duplicated movie_id, user_id and pair values of ratings, raw and prepared.
+
+    ``is_valid`` is the cleanup predicate: prepared ratings hold exactly one
+    row per pair that has a valid row.  One aggregation to pairs (count of
+    rows, whether any row is valid) feeds every check, so the rating table
+    is shuffled once instead of once per key and stage; partial aggregation
+    collapses a hot movie or a pile of copies before that shuffle.
+    Returns (table_name, key_columns, stage, duplicate_keys).
+    """
+    pairs = ratings.groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max(is_valid.cast("int")).alias("c"))
+    per_pair = pairs.agg(F.count_if(F.col("n") > 1).alias("raw"),
+                         F.count_if(F.col("c") > 1).alias("prepared")).select(
+        F.lit("user_id,movie_id").alias("key_columns"), "raw", "prepared")
+    per_key = (pairs.select(F.explode(F.array(
+                   F.struct(F.lit("movie_id").alias("key_columns"), F.col("movie_id").alias("id"), "n", "c"),
+                   F.struct(F.lit("user_id").alias("key_columns"), F.col("user_id").alias("id"), "n", "c"),
+               )).alias("k")).select("k.*")
+               .groupBy("key_columns", "id").agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
+               .groupBy("key_columns").agg(F.count_if(F.col("n") > 1).alias("raw"),
+                                           F.count_if(F.col("c") > 1).alias("prepared")))
+    both = per_key.unionByName(per_pair)
+    return both.select(F.lit("ratings").alias("table_name"), "key_columns", F.explode(F.array(
+        F.struct(F.lit("raw").alias("stage"), F.col("raw").alias("duplicate_keys")),
+        F.struct(F.lit("prepared").alias("stage"), F.col("prepared").alias("duplicate_keys")))).alias("s")) \
+        .select("table_name", "key_columns", "s.stage", "s.duplicate_keys")
+
+
 def _summary_aggs():
     v = F.col("value")
     return [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),

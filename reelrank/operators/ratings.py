@@ -19,15 +19,19 @@ CLEANUP_REASONS = ("null_user", "null_movie", "null_rating", "out_of_range",
                    "id_overflow", "superseded", "kept")
 
 
+def usable(low: float = MIN_RATING, high: float = MAX_RATING):
+    """Cleanup predicate: ids present and within 32 bits, rating in [low, high]."""
+    return (F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+            & fits_int32(F.col("user_id")) & fits_int32(F.col("movie_id"))
+            & in_scale(F.col("rating"), low, high))
+
+
 def clean_ratings(ratings: DataFrame, low: float = MIN_RATING, high: float = MAX_RATING) -> DataFrame:
     """Rows the model can use: ids present and within 32 bits, rating in [low, high].
 
     Repeats are kept; the timestamp passes through and may be null.
     """
-    valid = (F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-             & fits_int32(F.col("user_id")) & fits_int32(F.col("movie_id"))
-             & in_scale(F.col("rating"), low, high))
-    return ratings.filter(valid).select(
+    return ratings.filter(usable(low, high)).select(
         F.col("user_id").cast("int").alias("user_id"),
         F.col("movie_id").cast("int").alias("movie_id"),
         F.col("rating").cast("float").alias("rating"),

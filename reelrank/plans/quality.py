@@ -50,17 +50,14 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicated key values on the catalog, users, accounts and ratings,
     ratings both raw and prepared."""
     t = Tables(spark, data_dir)
-    prepared = rating_ops.prepared_ratings(t.ratings)
     checks = [
         ("movies", ["movie_id"], "raw", t.movies),
         ("users", ["user_id"], "raw", t.users),
         ("accounts", ["user_id"], "raw", t.accounts),
         ("accounts", ["email"], "raw", t.accounts),
     ]
-    for keys in (["movie_id"], ["user_id"], ["user_id", "movie_id"]):
-        checks.append(("ratings", keys, "raw", t.ratings))
-        checks.append(("ratings", keys, "prepared", prepared))
-    return profile.duplicate_keys(checks)
+    ratings = profile.rating_duplicate_keys(t.ratings, rating_ops.usable())
+    return profile.duplicate_keys(checks).unionByName(ratings)
 
 
 def _duplicates_sql(table: str, keys: str, stage: str, source: str) -> str:

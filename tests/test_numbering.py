@@ -33,3 +33,14 @@ def test_global_numbering_is_consecutive(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k long, v long")
     assert number_rows(df, ["v"], by=["k"]).count() == 0
+
+
+def test_identical_copies_in_one_group(spark):
+    copies = spark.range(0, 30000).select(F.lit(1).alias("k"), F.lit(5).alias("v"))
+    others = spark.range(0, 3000).select((F.col("id") % 7 + 2).alias("k"), F.col("id").alias("v"))
+    df = copies.unionByName(others)
+    got = number_rows(df, [F.col("v").asc()], by=["k"])
+    hot = got.filter(F.col("k") == 1).agg(F.min("position"), F.max("position"), F.count_distinct("position"))
+    assert tuple(hot.first()) == (1, 30000, 30000)
+    want = df.withColumn("p", F.row_number().over(Window.partitionBy("k").orderBy("v")))
+    assert got.filter(F.col("k") != 1).join(want, ["k", "v"]).filter(F.col("position") != F.col("p")).count() == 0

@@ -42,7 +42,7 @@ def test_report_scan_reads_only_needed_columns(spark, tiny):
 
 
 def test_filters_reach_the_scan(spark, tiny):
-    plan = plan_of(views.user_favorites(spark, tiny))
+    plan = plan_of(views.favorites_vs_recommendations(spark, tiny))
     scan = [line for line in plan.splitlines() if "ratings.parquet" in line][0]
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(movie_id), IsNotNull(rating)" in scan
 
