@@ -127,9 +127,10 @@ def activity_bands(ratings: DataFrame | None, bands: Sequence[tuple] = ACTIVITY_
         band = F.when(cond, F.lit(label)).otherwise(band)
     per_band = (counts.select(band.alias("band")).filter(F.col("band").isNotNull())
                 .groupBy("band").agg(F.count(F.lit(1)).alias("users")))
-    spark = counts.sparkSession
-    labels = spark.createDataFrame([(label, i + 1) for i, (label, _, _) in enumerate(bands)],
-                                   "band string, band_order int")
+    # The band list is a handful of literal rows built on the JVM side.
+    labels = counts.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(label).alias("band"), F.lit(i + 1).alias("band_order"))
+        for i, (label, _, _) in enumerate(bands)])))
     return (F.broadcast(labels).join(per_band, "band", "left")
             .select("band", "band_order", F.coalesce(F.col("users"), F.lit(0)).cast("bigint").alias("users")))
 

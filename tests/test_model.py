@@ -90,3 +90,23 @@ def test_popularity_baseline_skips_seen(spark):
     assert sorted(got[1]) == [(1, 102), (2, 104), (3, 105)]
     assert 2 not in got
     assert sorted(got[3]) == [(1, 101), (2, 102), (3, 103)]
+
+
+def test_sweep_and_selection_agree(spark, tiny):
+    sweep = model.rank_sweep(spark, tiny).collect()
+    assert [r["rank"] for r in sweep] == list(recommend.SWEEP_RANKS)
+    assert len({r.prediction_count for r in sweep}) == 1
+    best = model.select_best_model(spark, tiny).first()
+    lowest = min(sweep, key=lambda r: (r.rmse, recommend.SWEEP_RANKS.index(r["rank"])))
+    assert best["rank"] == lowest["rank"] and best.rmse == lowest.rmse
+    assert best.evaluated == lowest.prediction_count
+    assert best.training_rows + best.test_rows == model.prepared(spark, tiny).count()
+
+
+def test_requested_users_get_unseen_recommendations(spark, tiny):
+    recs = model.recommend_for_users(spark, tiny)
+    accounts = model.Tables(spark, tiny).accounts.select(F.col("user_id").cast("int").alias("user_id"))
+    assert recs.join(accounts, "user_id", "left_anti").count() == 0
+    prepared = model.prepared(spark, tiny)
+    assert recs.join(prepared, ["user_id", "movie_id"], "left_semi").count() == 0
+    assert recs.filter((F.col("predicted_rating") < 1) | (F.col("predicted_rating") > 5)).count() == 0
