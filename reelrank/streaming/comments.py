@@ -29,8 +29,12 @@ def start_comment_append(spark: SparkSession, actions_source: str, accounts: Dat
     return source.start(stream, root, on_batch, available_now)
 
 
+def compact_comments(spark: SparkSession, root: str) -> int | None:
+    return source.compact(spark, root, SCHEMAS["movie_comments"], lambda df: df)
+
+
 def read_comments(spark: SparkSession, stored: DataFrame, root: str) -> DataFrame:
-    appended = source.read_deltas(spark, root, SCHEMAS["movie_comments"])
+    appended = source.read_state(spark, root, SCHEMAS["movie_comments"], lambda df: df)
     cols = ["comment_id", "user_id", "username", "movie_id", "text", "created_at"]
     return stored.select(*cols).unionByName(appended.select(*cols))
 

@@ -43,10 +43,19 @@ def start_movie_activity(spark: SparkSession, actions_source: str, root: str,
     return source.start(stream, root, on_batch, available_now)
 
 
+def merge_deltas(deltas: DataFrame) -> DataFrame:
+    """Fold deltas into one row per (movie, day, kind) by summing."""
+    return deltas.groupBy("movie_id", "day", "kind").agg(
+        F.sum("actions").cast("bigint").alias("actions"), F.sum("rating_sum").alias("rating_sum"),
+        F.sum("rating_count").cast("bigint").alias("rating_count"))
+
+
+def compact_movie_activity(spark: SparkSession, root: str) -> int | None:
+    return source.compact(spark, root, DELTA, merge_deltas)
+
+
 def read_movie_activity(spark: SparkSession, root: str) -> DataFrame:
-    totals = source.read_deltas(spark, root, DELTA).groupBy("movie_id", "day", "kind").agg(
-        F.sum("actions").alias("actions"), F.sum("rating_sum").alias("rating_sum"),
-        F.sum("rating_count").alias("rating_count"))
+    totals = source.read_state(spark, root, DELTA, merge_deltas)
     mean = F.when(F.col("kind") == RATE, F.try_divide(F.col("rating_sum"), F.col("rating_count")))
     return totals.select("movie_id", "day", "kind", F.col("actions").cast("bigint").alias("actions"),
                          mean.alias("mean_rating"))

@@ -46,11 +46,19 @@ def start_rating_upserts(spark: SparkSession, actions_source: str, root: str,
     return source.start(stream, root, on_batch, available_now)
 
 
+def merge_deltas(deltas: DataFrame) -> DataFrame:
+    """Fold deltas into one row per pair: highest-seq action, summed counts."""
+    return deltas.groupBy("user_id", "movie_id").agg(F.max("last").alias("last"),
+                                                     F.sum("actions").cast("bigint").alias("actions"))
+
+
+def compact_rating_upserts(spark: SparkSession, root: str) -> int | None:
+    return source.compact(spark, root, DELTA, merge_deltas)
+
+
 def read_rating_upserts(spark: SparkSession, root: str) -> DataFrame:
     """The current (user, movie) -> latest rating table."""
-    deltas = source.read_deltas(spark, root, DELTA)
-    merged = deltas.groupBy("user_id", "movie_id").agg(F.max("last").alias("last"),
-                                                       F.sum("actions").alias("actions"))
+    merged = source.read_state(spark, root, DELTA, merge_deltas)
     return merged.select("user_id", "movie_id", F.col("last.rating").alias("rating"),
                          epoch_seconds(F.col("last.event_time")).alias("rated_at"),
                          F.col("last.seq").alias("last_seq"), F.col("actions").cast("bigint").alias("actions"))

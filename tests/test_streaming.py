@@ -78,6 +78,7 @@ def test_rating_upserts_survive_restart(spark, data):
     files = split_actions(path)
     src, root = staged(files, 2), fresh("upserts")
     rating_upserts.start_rating_upserts(spark, src, root, max_files_per_trigger=1).awaitTermination()
+    assert rating_upserts.compact_rating_upserts(spark, root) == 1
     add_rest(src, files, 2)
     rating_upserts.start_rating_upserts(spark, src, root, max_files_per_trigger=1).awaitTermination()
     assert rows_of_spark(rating_upserts.read_rating_upserts(spark, root)) == rows_of_sql(duck(path), RATING_UPSERTS_SQL)
@@ -87,6 +88,7 @@ def test_movie_activity_counts_late_rows(spark, tiny):
     files = split_actions(tiny)
     src, root = staged(files, 1), fresh("activity")
     movie_activity.start_movie_activity(spark, src, root, max_files_per_trigger=1).awaitTermination()
+    movie_activity.compact_movie_activity(spark, root)
     add_rest(src, files, 1)
     movie_activity.start_movie_activity(spark, src, root, max_files_per_trigger=2).awaitTermination()
     assert rows_of_spark(movie_activity.read_movie_activity(spark, root)) == rows_of_sql(duck(tiny), MOVIE_ACTIVITY_SQL)
@@ -103,6 +105,7 @@ def test_comment_stream_equals_batch_append(spark, odd):
     src, root = staged(files, 3), fresh("comments")
     accounts = read_table(spark, odd, "accounts")
     comments.start_comment_append(spark, src, accounts, root, max_files_per_trigger=1).awaitTermination()
+    comments.compact_comments(spark, root)
     add_rest(src, files, 3)
     comments.start_comment_append(spark, src, accounts, root, max_files_per_trigger=1).awaitTermination()
     stored = read_table(spark, odd, "movie_comments")
