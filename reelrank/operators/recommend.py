@@ -92,20 +92,38 @@ def evaluate_predictions(test: DataFrame, predictions: DataFrame, train_mean) ->
         F.sqrt(F.avg(err * err)).alias("rmse"), F.sqrt(F.avg(base * base)).alias("baseline_rmse"))
 
 
+def _top_scores(model: ALSModel, k: int, users: DataFrame | None) -> DataFrame:
+    if users is None:
+        recs = model.recommendForAllUsers(k)
+    else:
+        recs = model.recommendForUserSubset(users, k)
+    return recs.select("user_id", F.inline("recommendations"))
+
+
 def recommend_candidates(model: ALSModel, k: int = CANDIDATES, users: DataFrame | None = None) -> DataFrame:
     """The k best-scored movies per trained user, seen ones included.
 
     Returns (user_id, candidate_rank, movie_id, raw_score); equal scores
-    are ordered by movie_id.
+    are ordered by movie_id, also across the k-th place.  MLlib's blocked
+    top-k keeps an arbitrary one of equal scores at the cut, so k + 1 are
+    drawn: where the (k+1)-th score is below the k-th the cut is exact;
+    for the few users whose k-th and (k+1)-th scores are equal, every movie
+    is scored for that user alone and the tie is resolved by movie_id.
     """
-    if users is None:
-        recs = model.recommendForAllUsers(k)
-    else:
-        recs = model.recommendForUserSubset(users.select(F.col("user_id").cast("int").alias("user_id")).distinct(), k)
-    flat = recs.select("user_id", F.inline("recommendations"))
-    # MLlib returns each user's k rows; re-number them with movie_id as the
-    # tie-breaker.  The window holds at most k rows per user.
+    wanted = None if users is None else users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
+    pool = _top_scores(model, k + 1, wanted)
     w = Window.partitionBy("user_id").orderBy(F.col("rating").desc(), F.col("movie_id").asc())
+    # At most k + 1 rows per user reach these windows.
+    ranked = pool.withColumn("_r", F.row_number().over(w))
+    cut = ranked.groupBy("user_id").agg(
+        F.max(F.when(F.col("_r") == k, F.col("rating"))).alias("_kth"),
+        F.max(F.when(F.col("_r") == k + 1, F.col("rating"))).alias("_next"))
+    tied = cut.filter(F.col("_next").isNotNull() & (F.col("_next") == F.col("_kth"))).select("user_id")
+    clean = ranked.join(tied, "user_id", "left_anti").filter(F.col("_r") <= k).drop("_r")
+    movies = model.itemFactors.count()
+    exact = _top_scores(model, movies, tied)
+    exact = exact.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
+    flat = clean.unionByName(exact)
     return flat.select("user_id", F.row_number().over(w).cast("int").alias("candidate_rank"),
                        "movie_id", F.col("rating").alias("raw_score"))
 
