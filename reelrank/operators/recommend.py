@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.numeric import clamp, is_value
+from reelrank.session import ensure_checkpoint_dir
 
 # Settings of the service's factor model: explicit ratings, non-negative
 # factors, rank 10, 10 iterations, regularisation 0.1, seed 42.
@@ -111,19 +112,23 @@ def recommend_candidates(model: ALSModel, k: int = CANDIDATES, users: DataFrame
     is scored for that user alone and the tie is resolved by movie_id.
     """
     wanted = None if users is None else users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
-    pool = _top_scores(model, k + 1, wanted)
+    # The pool (k + 1 rows per user) is written once to the checkpoint folder
+    # so the cut and the tie check read it without scoring twice.
+    ensure_checkpoint_dir(model.userFactors.sparkSession)
+    pool = _top_scores(model, k + 1, wanted).checkpoint(eager=True)
     w = Window.partitionBy("user_id").orderBy(F.col("rating").desc(), F.col("movie_id").asc())
+    per_user = Window.partitionBy("user_id")
     # At most k + 1 rows per user reach these windows.
-    ranked = pool.withColumn("_r", F.row_number().over(w))
-    cut = ranked.groupBy("user_id").agg(
-        F.max(F.when(F.col("_r") == k, F.col("rating"))).alias("_kth"),
-        F.max(F.when(F.col("_r") == k + 1, F.col("rating"))).alias("_next"))
-    tied = cut.filter(F.col("_next").isNotNull() & (F.col("_next") == F.col("_kth"))).select("user_id")
-    clean = ranked.join(tied, "user_id", "left_anti").filter(F.col("_r") <= k).drop("_r")
-    movies = model.itemFactors.count()
-    exact = _top_scores(model, movies, tied)
-    exact = exact.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
-    flat = clean.unionByName(exact)
+    ranked = (pool.withColumn("_r", F.row_number().over(w))
+              .withColumn("_kth", F.max(F.when(F.col("_r") == k, F.col("rating"))).over(per_user))
+              .withColumn("_next", F.max(F.when(F.col("_r") == k + 1, F.col("rating"))).over(per_user)))
+    is_tied = F.col("_next").isNotNull() & (F.col("_next") == F.col("_kth"))
+    flat = ranked.filter(~is_tied & (F.col("_r") <= k)).select("user_id", "movie_id", "rating")
+    tied = ranked.filter(is_tied & (F.col("_r") == 1)).select("user_id")
+    if tied.limit(1).count():
+        exact = _top_scores(model, model.itemFactors.count(), tied)
+        exact = exact.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
+        flat = flat.unionByName(exact)
     return flat.select("user_id", F.row_number().over(w).cast("int").alias("candidate_rank"),
                        "movie_id", F.col("rating").alias("raw_score"))
 
