@@ -30,6 +30,14 @@ SWEEP_RANKS = (5, 10, 15, 20, 25)
 # Candidates drawn from the model per user, and recommendations kept.
 CANDIDATES = 50
 RECOMMENDATIONS = 10
+# Largest movie-factor matrix (bytes of float32) that is broadcast to score
+# users with one matrix product per batch; larger catalogs use MLlib's
+# blocked top-k instead.
+MAX_BROADCAST_FACTORS = 256 * 1024 * 1024
+# Scores held at once by one task: users per batch x movies.
+SCORE_CELLS_PER_BATCH = 16 * 1024 * 1024
+
+CANDIDATE_SCHEMA = "user_id int, candidate_rank int, movie_id int, raw_score float"
 
 
 @dataclass(frozen=True)
@@ -101,17 +109,65 @@ def _top_scores(model: ALSModel, k: int, users: DataFrame | None) -> DataFrame:
     return recs.select("user_id", F.inline("recommendations"))
 
 
+def _broadcast_top_k(model: ALSModel, k: int, users: DataFrame | None) -> DataFrame | None:
+    """Exact top-k by a broadcast movie-factor matrix, or None when too large.
+
+    The matrix size is checked before anything is broadcast.  User factors
+    stay distributed: each task scores its users in batches with one float32
+    matrix product (the precision MLlib scores with) and keeps the k best by
+    a stable sort, so equal scores fall in movie_id order.
+    """
+    import numpy as np
+    import pandas as pd
+
+    spark = model.userFactors.sparkSession
+    movies = model.itemFactors.count()
+    if movies == 0 or movies * model.rank * 4 > MAX_BROADCAST_FACTORS:
+        return None
+    rows = model.itemFactors.select("id", "features").orderBy("id").toPandas()
+    ids = rows["id"].to_numpy(dtype=np.int32)
+    matrix = np.stack(rows["features"].to_numpy()).astype(np.float32)
+    shared = spark.sparkContext.broadcast((ids, matrix))
+    keep = min(k, movies)
+    batch = max(1, SCORE_CELLS_PER_BATCH // movies)
+
+    def score(frames):
+        movie_ids, factors = shared.value
+        for frame in frames:
+            for start in range(0, len(frame), batch):
+                part = frame.iloc[start:start + batch]
+                vectors = np.stack(part["features"].to_numpy()).astype(np.float32)
+                scores = vectors @ factors.T
+                order = np.argsort(-scores, axis=1, kind="stable")[:, :keep]
+                best = np.take_along_axis(scores, order, axis=1)
+                yield pd.DataFrame({
+                    "user_id": np.repeat(part["id"].to_numpy(dtype=np.int32), keep),
+                    "candidate_rank": np.tile(np.arange(1, keep + 1, dtype=np.int32), len(part)),
+                    "movie_id": movie_ids[order].reshape(-1),
+                    "raw_score": best.reshape(-1).astype(np.float32)})
+
+    factors = model.userFactors.select("id", "features")
+    if users is not None:
+        factors = factors.join(users.select(F.col("user_id").alias("id")), "id", "left_semi")
+    return factors.mapInPandas(score, CANDIDATE_SCHEMA)
+
+
 def recommend_candidates(model: ALSModel, k: int = CANDIDATES, users: DataFrame | None = None) -> DataFrame:
     """The k best-scored movies per trained user, seen ones included.
 
     Returns (user_id, candidate_rank, movie_id, raw_score); equal scores
-    are ordered by movie_id, also across the k-th place.  MLlib's blocked
-    top-k keeps an arbitrary one of equal scores at the cut, so k + 1 are
-    drawn: where the (k+1)-th score is below the k-th the cut is exact;
-    for the few users whose k-th and (k+1)-th scores are equal, every movie
-    is scored for that user alone and the tie is resolved by movie_id.
+    are ordered by movie_id, also across the k-th place.  When the movie
+    factors fit the broadcast bound, users are scored exactly against the
+    broadcast matrix.  Otherwise MLlib's blocked top-k is used; it keeps an
+    arbitrary one of equal scores at the cut, so k + 1 are drawn: where the
+    (k+1)-th score is below the k-th the cut is exact; for the few users
+    whose k-th and (k+1)-th scores are equal, every movie is scored for
+    that user alone and the tie is resolved by movie_id.
     """
     wanted = None if users is None else users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
+    exact = _broadcast_top_k(model, k, wanted)
+    if exact is not None:
+        return exact
     # The pool (k + 1 rows per user) is written once to the checkpoint folder
     # so the cut and the tie check read it without scoring twice.
     ensure_checkpoint_dir(model.userFactors.sparkSession)

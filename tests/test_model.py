@@ -134,3 +134,12 @@ def test_candidate_cut_breaks_ties_by_movie_id(spark):
         # float scores differently; compare sets where scores tie closely.
         assert len(ranked) == 3
         assert set(ranked) == set(want) or abs(scores[2][0] - scores[3][0]) < 1e-5
+
+
+def test_broadcast_scoring_matches_blocked_top_k(spark, tiny, monkeypatch):
+    m = model.fitted_model(spark, tiny, "all")
+    fast = {(r.user_id, r.candidate_rank): r.raw_score for r in recommend.recommend_candidates(m, 20).collect()}
+    monkeypatch.setattr(recommend, "MAX_BROADCAST_FACTORS", 0)
+    blocked = {(r.user_id, r.candidate_rank): r.raw_score for r in recommend.recommend_candidates(m, 20).collect()}
+    assert fast.keys() == blocked.keys()
+    assert max(abs(fast[key] - blocked[key]) for key in fast) < 1e-4
