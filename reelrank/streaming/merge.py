@@ -120,20 +120,48 @@ def _latest_pairs(rows: DataFrame) -> DataFrame:
     return rows.join(n, cond, "left_semi")
 
 
+def _compaction(spark: SparkSession, root: str, name: str, version: int) -> int | None:
+    """Newest compacted version of ``name`` at or below ``version``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root}/compacted/{name}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    done = []
+    for status in fs.listStatus(path):
+        label = status.getPath().getName()
+        if label.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{status.getPath()}/_SUCCESS")):
+            done.append(int(label.split("=", 1)[1]))
+    done = [v for v in done if v <= version]
+    return max(done) if done else None
+
+
+def _after(df: DataFrame, since: int | None) -> DataFrame:
+    return df if since is None else df.filter(F.col("batch_id") > since)
+
+
 def read_merged(spark: SparkSession, stored_dir: str, root: str, name: str,
                 version: int | None = None) -> DataFrame:
-    """Table ``name`` as of a recorded batch (default: the latest one)."""
+    """Table ``name`` as of a recorded batch (default: the latest one).
+
+    Ratings and watchlist start from the newest compaction at or below the
+    version, or from the stored table, and apply the later overlays.
+    """
     root = root.rstrip("/")
     stored = read_table(spark, stored_dir, name)
     version = current_version(spark, root) if version is None else version
     if version is None:
         return stored
     cols = [f.name for f in SCHEMAS[name].fields]
+    if name in ("ratings", "watchlist"):
+        since = _compaction(spark, root, name, version)
+        if since is not None:
+            stored = spark.read.schema(SCHEMAS[name]).parquet(f"{root}/compacted/{name}/upto={since}")
     if name == "ratings":
-        overlay = _latest_pairs(_read_overlay(spark, root, "ratings", SCHEMAS["ratings"], version))
+        overlay = _latest_pairs(_after(_read_overlay(spark, root, "ratings", SCHEMAS["ratings"], version), since))
         return merge.without_pairs(stored, overlay).select(*cols).unionByName(overlay.select(*cols))
     if name == "watchlist":
-        keys = _read_overlay(spark, root, "watchlist_keys", _PAIR_KEYS, version)
+        keys = _after(_read_overlay(spark, root, "watchlist_keys", _PAIR_KEYS, version), since)
         newest = keys.groupBy(*PAIR).agg(F.max("batch_id").alias("batch_id"))
         rows = _read_overlay(spark, root, "watchlist", SCHEMAS["watchlist"], version)
         rows = rows.join(newest, [rows["user_id"].eqNullSafe(newest["user_id"]),
@@ -155,6 +183,20 @@ def read_merged(spark: SparkSession, stored_dir: str, root: str, name: str,
     raise ValueError(name)
 
 
+def compact_merged(spark: SparkSession, stored_dir: str, root: str) -> int | None:
+    """Write ratings and watchlist as of the latest recorded batch, so later
+    reads apply only the overlays after it."""
+    root = root.rstrip("/")
+    version = current_version(spark, root)
+    if version is None:
+        return None
+    for name in ("ratings", "watchlist"):
+        if _compaction(spark, root, name, version) != version:
+            read_merged(spark, stored_dir, root, name, version).write.mode("overwrite").parquet(
+                f"{root}/compacted/{name}/upto={version}")
+    return version
+
+
 def merge_counts(spark: SparkSession, stored_dir: str, root: str) -> DataFrame:
     rows = []
     for name in MERGED_TABLES:

@@ -121,6 +121,7 @@ def test_stream_merge_equals_batch_merge(spark, data):
     files = split_actions(tiny, parts=3)
     src, root = staged(files, 1), fresh("stream-merge")
     stream_merge.start_web_action_merge(spark, src, tiny, root, max_files_per_trigger=1).awaitTermination()
+    assert stream_merge.compact_merged(spark, tiny, root) == 0
     add_rest(src, files, 1)
     stream_merge.start_web_action_merge(spark, src, tiny, root, max_files_per_trigger=1).awaitTermination()
     stored = {n: read_table(spark, tiny, n) for n in MERGED_TABLES}
