@@ -110,3 +110,20 @@ def cleanup_report(ratings: DataFrame, low: float = MIN_RATING, high: float = MA
     counted = dropped.unionByName(outcomes)
     return (reasons.join(counted, "reason", "left")
             .select("reason", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), "reason_order"))
+
+
+def recommendation_gate(ratings: DataFrame, min_ratings: int = 5, low: float = MIN_RATING,
+                        high: float = MAX_RATING) -> DataFrame:
+    """Users of raw ratings who stay below the recommendation threshold.
+
+    Per non-null user_id: raw_ratings = all raw rows, prepared_ratings =
+    distinct (user, movie) pairs with a usable row (the prepared ratings),
+    kept when prepared_ratings < ``min_ratings``.  One aggregation to pairs,
+    then one to users.
+    """
+    pairs = (ratings.filter(F.col("user_id").isNotNull())
+             .groupBy("user_id", "movie_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.max(usable(low, high).cast("int")).alias("c")))
+    users = pairs.groupBy("user_id").agg(F.sum("n").cast("bigint").alias("raw_ratings"),
+                                         F.sum("c").cast("bigint").alias("prepared_ratings"))
+    return users.filter(F.col("prepared_ratings") < min_ratings)

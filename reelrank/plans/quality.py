@@ -176,3 +176,15 @@ h AS (SELECT *, CAST(CAST('0x' || substr(md5('42:' || CAST(user_id AS VARCHAR) |
 SELECT user_id, movie_id, rating, timestamp, bucket, CASE WHEN bucket < 80 THEN 'train' ELSE 'test' END AS part
 FROM h"""
 
+
+
+def user_recommendation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who get no personal recommendations, with their raw and prepared counts."""
+    return rating_ops.recommendation_gate(Tables(spark, data_dir).ratings)
+
+
+USER_RECOMMENDATION_GATE_SQL = "WITH " + PREPARED_RATINGS_CTE + """,
+raw AS (SELECT user_id, count(*) AS raw_ratings FROM ratings WHERE user_id IS NOT NULL GROUP BY user_id),
+prep AS (SELECT CAST(user_id AS BIGINT) AS user_id, count(*) AS n FROM prepared GROUP BY user_id)
+SELECT raw.user_id, raw.raw_ratings, coalesce(prep.n, 0) AS prepared_ratings
+FROM raw LEFT JOIN prep USING (user_id) WHERE coalesce(prep.n, 0) < 5"""

@@ -44,6 +44,7 @@ CASES = [
     (quality.rating_cleanup_report, quality.RATING_CLEANUP_REPORT_SQL),
     (quality.eligible_users, quality.ELIGIBLE_USERS_SQL),
     (quality.split_ratings, quality.SPLIT_RATINGS_SQL),
+    (quality.user_recommendation_gate, quality.USER_RECOMMENDATION_GATE_SQL),
 ]
 
 
