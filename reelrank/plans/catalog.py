@@ -36,6 +36,7 @@ FROM movies"""
 
 
 def genre_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct genre tokens of non-empty genre strings, exactly as written, ranked by code point."""
     return catalog.genre_facets(Tables(spark, data_dir).movies)
 
 
@@ -46,6 +47,7 @@ SELECT genre, CAST(row_number() OVER (ORDER BY genre) AS INT) AS rank FROM g"""
 
 
 def year_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trailing release years of the catalog, ranked newest first."""
     return catalog.year_facets(Tables(spark, data_dir).movies)
 
 
@@ -55,6 +57,7 @@ SELECT year, CAST(row_number() OVER (ORDER BY year DESC) AS INT) AS rank FROM y
 
 
 def catalog_with_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog movie with display title, valid-rating count (0 if none) and mean to 2 places (null if none)."""
     t = Tables(spark, data_dir)
     return catalog.catalog_with_stats(t.movies, t.ratings)
 
@@ -67,6 +70,7 @@ FROM movies LEFT JOIN movie_stats USING (movie_id)"""
 
 
 def movie_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog movie with display title, genre list, rating count and mean to 1 place (0.0 if unrated)."""
     t = Tables(spark, data_dir)
     return catalog.movie_detail(t.movies, t.ratings)
 
@@ -111,6 +115,7 @@ FROM f LEFT JOIN movie_stats USING (movie_id) WHERE n <= 100"""
 
 
 def catalog_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies per title or genre defect (eight issues, each present even when 0)."""
     return catalog.catalog_quality_report(Tables(spark, data_dir).movies)
 
 

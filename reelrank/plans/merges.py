@@ -14,6 +14,7 @@ acts AS (SELECT DISTINCT ON (seq) * FROM web_actions ORDER BY seq)"""
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings after the batch's rate actions: the highest-seq action of a pair replaces all its rows."""
     t = Tables(spark, data_dir)
     return merge.upsert_ratings(t.ratings, t.web_actions)
 
@@ -30,6 +31,7 @@ UNION ALL SELECT user_id, movie_id, rating, timestamp FROM last"""
 
 
 def apply_watchlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watchlist after the batch's adds and removes: the highest-seq change of a pair decides."""
     t = Tables(spark, data_dir)
     return merge.apply_watchlist_changes(t.watchlist, t.web_actions)
 
@@ -46,6 +48,7 @@ UNION ALL SELECT user_id, movie_id, added_at FROM last WHERE kind = 'watchlist_a
 
 
 def toggle_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watchlist after the batch's toggles: each toggle flips a pair's membership."""
     t = Tables(spark, data_dir)
     return merge.toggle_watchlist(t.watchlist, t.web_actions)
 
@@ -64,6 +67,7 @@ UNION ALL SELECT user_id, movie_id, added_at FROM st WHERE was <> (n % 2 = 1)"""
 
 
 def append_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments plus the batch's non-blank comment actions, stripped, named from the accounts."""
     t = Tables(spark, data_dir)
     return merge.append_comments(t.movie_comments, t.web_actions, t.accounts)
 
@@ -80,6 +84,7 @@ FROM c LEFT JOIN accounts a USING (user_id) WHERE c.text IS NOT NULL AND c.text
 
 
 def register_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts plus the batch's accepted registrations, numbered after the greatest id."""
     t = Tables(spark, data_dir)
     return merge.register_accounts(t.accounts, t.web_actions).select("user_id", "username", "email")
 
@@ -97,6 +102,7 @@ SELECT CAST((SELECT s FROM start) + row_number() OVER (ORDER BY seq) - 1 AS BIGI
 
 
 def prune_rated_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored recommendations less the movies each user rated in the batch, renumbered 1..n."""
     t = Tables(spark, data_dir)
     return merge.prune_rated_recommendations(t.recommendations, t.web_actions)
 

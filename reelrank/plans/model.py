@@ -27,18 +27,22 @@ _MODELS: dict[tuple, ALSModel] = {}
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared ratings of the data directory (cleanup, then the newest row per pair)."""
     return prepared_ratings(Tables(spark, data_dir).ratings)
 
 
 def split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared ratings tagged with their hash bucket and part ('train' or 'test')."""
     return split_ratings(prepared(spark, data_dir))
 
 
 def training_part(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows of the split."""
     return split(spark, data_dir).filter(F.col("part") == "train").drop("bucket", "part")
 
 
 def test_part(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out rows of the split."""
     return split(spark, data_dir).filter(F.col("part") == "test").drop("bucket", "part")
 
 
@@ -68,10 +72,12 @@ def train_als(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latent_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every component of every user and movie vector of the model fit on the training part."""
     return recommend.latent_factors(fitted_model(spark, data_dir, "train"))
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unclamped predictions for held-out pairs whose user and movie were trained."""
     model = fitted_model(spark, data_dir, "train")
     out = recommend.predict(model, test_part(spark, data_dir))
     return out.select("user_id", "movie_id", "rating", F.col("prediction").cast("float").alias("prediction"))
@@ -87,6 +93,7 @@ def _evaluate(spark: SparkSession, data_dir: str, model: ALSModel, mean: float |
 
 
 def evaluate_als(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out RMSE of the training-part model, rows evaluated, cold-start losses and the mean baseline."""
     model = fitted_model(spark, data_dir, "train")
     return _evaluate(spark, data_dir, model, _training_mean(spark, data_dir))
 

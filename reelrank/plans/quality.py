@@ -25,6 +25,7 @@ prepared AS (
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per table of the data set, ranked largest first."""
     t = Tables(spark, data_dir)
     return profile.table_counts({name: getattr(t, name) for name in TABLE_NAMES})
 
@@ -36,6 +37,7 @@ SELECT table_name, row_count, CAST(row_number() OVER (ORDER BY row_count DESC, t
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count and row count of every column of every table."""
     t = Tables(spark, data_dir)
     return profile.null_profile({name: getattr(t, name) for name in TABLE_NAMES})
 
@@ -74,6 +76,7 @@ DUPLICATE_KEYS_SQL = "WITH " + PREPARED_RATINGS_CTE + "\n" + "\nUNION ALL ".join
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min and max of rating ids, values and rows per user."""
     return profile.numeric_summary(Tables(spark, data_dir).ratings)
 
 
@@ -89,6 +92,7 @@ FROM s GROUP BY series"""
 
 
 def quartile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary with exact interpolated quartiles of rows per user and of well-rated movies' statistics."""
     return profile.quartile_summary(Tables(spark, data_dir).ratings)
 
 
@@ -108,6 +112,7 @@ FROM s GROUP BY series"""
 
 
 def activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users in 50 equal-width bins of raw rows per user."""
     return profile.activity_histogram(Tables(spark, data_dir).ratings)
 
 
@@ -124,6 +129,7 @@ FROM (SELECT range AS bin FROM range(50)) r CROSS JOIN w LEFT JOIN c ON c.bin =
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rating rows the model can use, ids as int and rating as float."""
     return rating_ops.clean_ratings(Tables(spark, data_dir).ratings)
 
 
@@ -131,6 +137,7 @@ CLEAN_RATINGS_SQL = "WITH " + PREPARED_RATINGS_CTE + "\nSELECT * FROM clean"
 
 
 def prepared_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest usable rating of every (user, movie) pair."""
     return rating_ops.prepared_ratings(Tables(spark, data_dir).ratings)
 
 
@@ -138,6 +145,7 @@ PREPARED_RATINGS_SQL = "WITH " + PREPARED_RATINGS_CTE + "\nSELECT * FROM prepare
 
 
 def rating_cleanup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rating rows per cleanup reason, 'superseded' and 'kept'."""
     return rating_ops.cleanup_report(Tables(spark, data_dir).ratings).select("reason", "rows")
 
 
@@ -159,6 +167,7 @@ SELECT reason, CAST(coalesce(rows, 0) AS BIGINT) AS rows FROM reasons LEFT JOIN
 
 
 def eligible_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with at least five prepared ratings, with their count."""
     return rating_ops.eligible_users(rating_ops.prepared_ratings(Tables(spark, data_dir).ratings))
 
 
@@ -167,6 +176,7 @@ SELECT user_id, count(*) AS prepared_count FROM prepared GROUP BY user_id HAVING
 
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared ratings with their seeded hash bucket and train/test part."""
     return rating_ops.split_ratings(rating_ops.prepared_ratings(Tables(spark, data_dir).ratings))
 
 

@@ -38,6 +38,7 @@ ORDER BY mean_rating DESC, rating_count DESC, movie_id LIMIT 10"""
 
 
 def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten catalog movies with the most valid ratings."""
     t = Tables(spark, data_dir)
     return stats.most_rated_movies(t.ratings, t.movies)
 
@@ -51,6 +52,7 @@ ORDER BY rating_count DESC, movie_id LIMIT 10"""
 
 
 def trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten catalog movies by rating count then mean, over all time, mean shown to 2 places."""
     t = Tables(spark, data_dir)
     return stats.trending_movies(t.ratings, t.movies)
 
@@ -65,6 +67,7 @@ ORDER BY rating_count DESC, mean_rating DESC, movie_id LIMIT 10"""
 
 
 def most_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten users with the most valid ratings."""
     return stats.most_active_users(Tables(spark, data_dir).ratings)
 
 
@@ -89,6 +92,7 @@ FROM movie_stats"""
 
 
 def activity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per band of valid-rating count (five bands, each present)."""
     return stats.activity_bands(Tables(spark, data_dir).ratings)
 
 
@@ -103,6 +107,7 @@ FROM b"""
 
 
 def matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users and movies, rows, possible cells, density and sparsity of raw ratings."""
     return stats.matrix_sparsity(Tables(spark, data_dir).ratings)
 
 
@@ -125,6 +130,7 @@ def approx_matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rating rows per rating value, null and NaN included."""
     return stats.rating_distribution(Tables(spark, data_dir).ratings)
 
 
@@ -132,6 +138,7 @@ RATING_DISTRIBUTION_SQL = "SELECT rating, count(*) AS rows FROM ratings GROUP BY
 
 
 def dashboard_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows, imported users, raw rating rows and the mean valid rating."""
     t = Tables(spark, data_dir)
     return stats.dashboard_stats(t.ratings, t.movies, t.users)
 
@@ -143,6 +150,7 @@ SELECT (SELECT count(*) FROM movies) AS movies, (SELECT count(*) FROM users) AS
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rating rows of every known user and account, 0 for none."""
     t = Tables(spark, data_dir)
     return stats.user_activity(t.ratings, t.users, t.accounts)
 
@@ -155,6 +163,7 @@ SELECT k.user_id, coalesce(r.n, 0) AS ratings FROM known k LEFT JOIN r USING (us
 
 
 def rating_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean over individual ratings per genre token, ranked by mean."""
     t = Tables(spark, data_dir)
     return stats.rating_by_genre(t.ratings, t.movies)
 
@@ -169,6 +178,7 @@ SELECT genre, rating_count, mean_rating,
 
 
 def movies_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog movies per first release year in the title."""
     return stats.movies_by_year(Tables(spark, data_dir).movies)
 
 
@@ -178,6 +188,7 @@ FROM movies WHERE regexp_extract(title, '\\(([0-9]{4})\\)', 1) <> '' GROUP BY 1"
 
 
 def movies_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog movies per decade of the first release year."""
     return stats.movies_by_decade(Tables(spark, data_dir).movies)
 
 
@@ -187,6 +198,7 @@ SELECT CAST(floor(year / 10) * 10 AS INT) AS decade, count(*) AS movies FROM y W
 
 
 def genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies per genre token, ranked most common first."""
     return stats.genre_distribution(Tables(spark, data_dir).movies)
 
 
@@ -197,6 +209,7 @@ SELECT genre, movies, CAST(row_number() OVER (ORDER BY movies DESC, genre) AS IN
 
 
 def movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per genre token of every movie, with its position."""
     return stats.movie_genres(Tables(spark, data_dir).movies)
 
 

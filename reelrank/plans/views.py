@@ -20,6 +20,7 @@ movie_stats AS (
 
 
 def user_movie_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Own prepared rating (0 if none) and watchlist membership of every rated or saved pair."""
     t = Tables(spark, data_dir)
     return views.user_movie_state(t.ratings, t.watchlist)
 
@@ -34,6 +35,7 @@ FROM p FULL JOIN w ON p.user_id = w.user_id AND p.movie_id = w.movie_id"""
 
 
 def user_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ratings of 4 or more of catalog movies, numbered per user highest first."""
     t = Tables(spark, data_dir)
     return views.user_favorites(t.ratings, t.movies)
 
@@ -48,6 +50,7 @@ SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY rating DES
 
 
 def watchlist_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watchlist rows of catalog movies with listing statistics, numbered per user newest first."""
     t = Tables(spark, data_dir)
     return views.watchlist_view(t.watchlist, t.movies, t.ratings)
 
@@ -62,6 +65,7 @@ SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY added_at D
 
 
 def comments_with_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every comment, numbered per movie newest first, with its author's current rating."""
     t = Tables(spark, data_dir)
     return views.comments_with_rating(t.movie_comments, t.ratings)
 
@@ -74,6 +78,7 @@ FROM movie_comments c LEFT JOIN prepared p ON p.user_id = c.user_id AND p.movie_
 
 
 def recommendation_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's first ten stored recommendations with catalog details."""
     t = Tables(spark, data_dir)
     return views.recommendation_view(t.recommendations, t.movies)
 
@@ -86,6 +91,7 @@ FROM r JOIN movies m USING (movie_id) WHERE r.n <= 10"""
 
 
 def favorites_vs_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten favourites beside top ten stored recommendations per user, row by row."""
     t = Tables(spark, data_dir)
     return views.favorites_vs_recommendations(t.ratings, t.movies, t.recommendations)
 
@@ -120,6 +126,7 @@ WHERE a.email IN (SELECT email FROM web_actions WHERE kind = 'register' AND emai
 
 
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users with stored recommendations and stored rows."""
     return views.recommendation_coverage(Tables(spark, data_dir).recommendations)
 
 
@@ -127,6 +134,7 @@ RECOMMENDATION_COVERAGE_SQL = "SELECT count(DISTINCT user_id) AS users, count(*)
 
 
 def recommendation_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest generation time of every account's stored recommendations (null if none)."""
     t = Tables(spark, data_dir)
     return views.recommendation_freshness(t.accounts, t.recommendations)
 
@@ -137,6 +145,7 @@ FROM (SELECT DISTINCT user_id FROM accounts) a"""
 
 
 def account_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per account with its ratings, watchlist movies, comments and recommendations."""
     t = Tables(spark, data_dir)
     return views.account_profile_summary(t.accounts, t.ratings, t.watchlist, t.movie_comments, t.recommendations)
 
