@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -21,12 +23,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "reelrank",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "reelrank",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    The master and the number of shuffle partitions stay as the cluster or
+    ``spark-submit`` set them unless the caller passes its own.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -38,15 +47,20 @@ def build_session(master: str = "local[*]", app_name: str = "reelrank",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is the session's ``spark.checkpoint.dir``.  When that is unset the
-    session's warehouse folder is used, which on a cluster is shared
-    storage as well.
+    It is the session's ``spark.checkpoint.dir``, scheme included.  Without
+    that setting the warehouse folder serves, provided that every machine
+    sees it: a local session always does, a cluster only when the warehouse
+    is not on a local disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
+    if path:
+        return path.rstrip("/")
+    path = spark.conf.get("spark.sql.warehouse.dir")
+    on_one_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+    if not on_one_machine and urlparse(path).scheme in ("", "file"):
+        raise ValueError(
+            "intermediate tables need a folder that all machines share: set spark.checkpoint.dir "
+            f"(the warehouse folder {path} is on a local disk)")
     return path.rstrip("/")
 
 
