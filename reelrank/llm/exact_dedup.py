@@ -62,8 +62,9 @@ def find_equal_texts(docs: DataFrame) -> DataFrame:
     bloom = repeat_filter.build(rows.select("text_sha256"), lambda batch: iter([_keys(batch.column(0))]), shape)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = bloom.bits()
         for batch in batches:
-            found = repeat_filter.maybe_repeated(_keys(batch.column("text_sha256")), bloom.value, shape)
+            found = repeat_filter.maybe_repeated(_keys(batch.column("text_sha256")), bits, shape)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, "twin"])
 
     rows = rows.mapInArrow(marked, FINGERPRINTS + ", row long, twin boolean")

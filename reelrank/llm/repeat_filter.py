@@ -4,7 +4,7 @@ A sketch has one or more rows of cells that count to two; a key adds one to
 a cell of each row, and the smallest of its cells never underestimates how
 often it came.  Partitions send only the cells they touched, in compressed
 lists cut by cell range; each range is merged by itself.  What remains is
-one bit for a cell ("two or more"), which is broadcast.
+one bit for a cell ("two or more"), which is broadcast in compressed form.
 
 The width follows the number of keys up to ``MAX_WIDTH_LOG2``, so the
 broadcast has a fixed bound (two rows: 128 MB).  Beyond about 500 million
@@ -56,6 +56,23 @@ def maybe_repeated(keys: np.ndarray, bits: np.ndarray, shape: Shape) -> np.ndarr
     return found
 
 
+@dataclass(frozen=True)
+class Sketch:
+    """The merged sketch: compressed bits by cell range, as a broadcast."""
+
+    shape: Shape
+    parts: Broadcast
+
+    def bits(self) -> np.ndarray:
+        """The bits in one array; a task unpacks them once."""
+        step = 2**SHARD_LOG2 >> 3
+        bits = np.zeros(self.shape.rows << self.shape.width_log2 >> 3, np.uint8)
+        for shard, packed in self.parts.value:
+            bits[shard * step:(shard + 1) * step] = np.frombuffer(
+                pa.decompress(packed, decompressed_size=step, codec="zstd"), np.uint8)
+        return bits
+
+
 def _touched(keys: np.ndarray, shape: Shape) -> pa.RecordBatch:
     """The cells of the keys, each named twice at most, by cell range."""
     cells = np.sort(np.concatenate(shape.cells(keys)).astype(np.uint32 if shape.rows << shape.width_log2 <= 2**32
@@ -88,7 +105,8 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def result() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array([current], pa.int32()), pa.array([np.packbits(twice, bitorder="little").tobytes()])],
+            [pa.array([current], pa.int32()),
+             pa.array([pa.compress(np.packbits(twice, bitorder="little").tobytes(), codec="zstd", asbytes=True)])],
             ["shard", "bits"])
 
     for batch in batches:
@@ -106,8 +124,8 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def build(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
-          shape: Shape) -> Broadcast:
-    """Sketch the keys that keys_of takes from the batches of rows; returns the broadcast bits."""
+          shape: Shape) -> Sketch:
+    """Sketch the keys that keys_of takes from the batches of rows."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, count = [], 0
@@ -124,8 +142,5 @@ def build(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarr
     merged = (rows.mapInArrow(sketched, "shard int, cells int, packed binary")
               .repartition("shard").sortWithinPartitions("shard")
               .mapInArrow(_merged, "shard int, bits binary"))
-    bits = np.zeros(max(1, shape.rows << shape.width_log2 >> 3), np.uint8)
-    step = 2**SHARD_LOG2 >> 3
-    for shard, part in merged.collect():
-        bits[shard * step:(shard + 1) * step] = np.frombuffer(part, np.uint8)
-    return rows.sparkSession.sparkContext.broadcast(bits)
+    parts = [(shard, bytes(bits)) for shard, bits in merged.collect()]
+    return Sketch(shape, rows.sparkSession.sparkContext.broadcast(parts))

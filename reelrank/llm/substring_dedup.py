@@ -89,7 +89,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     sketch = repeat_filter.build(docs.select("text"), run_keys, shape)
 
     def claims(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, held, count = sketch.value, [], 0
+        bits, held, count = sketch.bits(), [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
                 words = text.split()

@@ -79,6 +79,6 @@ def test_filter_finds_every_repeated_key(spark):
     shape = repeat_filter.Shape.for_keys(len(keys), rows=2)
     sketch = repeat_filter.build(
         table, lambda batch: iter([batch.column(0).to_numpy().view(np.uint64) + np.uint64(2**63)]), shape)
-    found = repeat_filter.maybe_repeated(keys, sketch.value, shape)
+    found = repeat_filter.maybe_repeated(keys, sketch.bits(), shape)
     assert found[:3000].all() and found[-3000:].all()
     assert found[3000:-3000].mean() < 0.05
