@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import exact_dedup, substring_dedup
+from reelrank.llm import exact_dedup, html_text, language_id, substring_dedup, toxicity
 from reelrank.sources.tables import table_path
 
 
+def _share(parts: int) -> Column:
+    """A number from 0 to parts - 1 that doc_id alone decides; null ids get 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts, F.lit(0))
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
@@ -22,3 +27,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the one of equal text that stays."""
     return exact_dedup.find_equal_texts(read(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in code points."""
+    return html_text.extract_main_text(read(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document; a fifth of them is held out of training."""
+    docs = read(spark, data_dir, "documents")
+    model = language_id.train(docs.where(_share(5) != 0))
+    return language_id.identify(docs, model).select(
+        "doc_id", (_share(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document; labels of a third of them are held out of training."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    model = toxicity.train(docs, labels.where(_share(3) != 1))
+    return toxicity.score(docs, model).select("doc_id", (_share(3) == 1).alias("held_out"), "score", "predicted")
