@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import exact_dedup, html_text, language_id, substring_dedup, toxicity
+from reelrank.llm import exact_dedup, html_text, language_id, packing, substring_dedup, toxicity
 from reelrank.sources.tables import table_path
 
 
@@ -48,3 +50,14 @@ def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     model = toxicity.train(docs, labels.where(_share(3) != 1))
     return toxicity.score(docs, model).select("doc_id", (_share(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of at most 2048 tokens.
+
+    tokenizer_dir holds word_bpe_49k.json; it defaults to TOKENIZER_DIR.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(read(spark, data_dir, "documents"), path, capacity=2048)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.assign_sequences(digests, capacity=2048)

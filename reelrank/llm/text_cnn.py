@@ -18,13 +18,16 @@ import numpy as np
 
 
 def joined(segments: list[np.ndarray], gap: int) -> tuple[np.ndarray, np.ndarray]:
-    """All segments in one array, each followed by gap padding tokens (0), and their starts."""
+    """All segments in one array, each followed by gap padding tokens (0).
+
+    Also returns where each segment starts and ends by turns; the end takes in one padding token.
+    """
     lengths = np.array([segment.shape[1] + gap for segment in segments])
     starts = np.cumsum(lengths) - lengths
     tokens = np.zeros((len(segments[0]), lengths.sum()), segments[0].dtype)
     for start, segment in zip(starts, segments):
         tokens[:, start:start + segment.shape[1]] = segment
-    return tokens, starts
+    return tokens, np.column_stack([starts, starts + lengths - gap + 1]).ravel()
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -54,7 +57,7 @@ class TextCnn:
 
     @property
     def gap(self) -> int:
-        return max(self.widths)
+        return max(self.widths) + 1
 
     def fit(self, segments: list[np.ndarray], labels: np.ndarray, epochs: int = 6, batch: int = 32,
             rate: float = 0.01, decay: float = 1e-4) -> TextCnn:
@@ -79,14 +82,13 @@ class TextCnn:
 
     def _gradients(self, segments: list[np.ndarray], labels: np.ndarray) -> dict[str, np.ndarray]:
         w, n = self.weights, len(segments)
-        tokens, starts = joined(segments, self.gap)
+        tokens, bounds = joined(segments, self.gap)
         embedded = w["embedding"][tokens].sum(0)
         pooled, places = [], []
         for width in self.widths:
             length = tokens.shape[1] - width + 1
             response = sum(embedded[k:k + length] @ w[f"filter{width}"][k] for k in range(width))
-            place = np.array([start + response[start:start + segment.shape[1] + 1].argmax(0)
-                              for start, segment in zip(starts, segments)])
+            place = np.array([start + response[start:end].argmax(0) for start, end in zip(bounds[::2], bounds[1::2])])
             pooled.append(np.take_along_axis(response, place, 0))
             places.append(place)
         active = np.concatenate(pooled, 1) + w["bias"]
@@ -119,7 +121,7 @@ class TextCnn:
         return {width: np.stack([self.weights["embedding"] @ self.weights[f"filter{width}"][k] for k in range(width)])
                 for width in self.widths}
 
-    def scores(self, tokens: np.ndarray, starts: np.ndarray, tables: dict[int, np.ndarray]) -> list[np.ndarray]:
+    def scores(self, tokens: np.ndarray, bounds: np.ndarray, tables: dict[int, np.ndarray]) -> list[np.ndarray]:
         """Unnormalised scores of each head for the joined segments."""
         pooled = []
         for width, table in tables.items():
@@ -128,6 +130,6 @@ class TextCnn:
             for ids in tokens:
                 for k in range(width):
                     response += table[k].take(ids[k:k + length], 0)
-            pooled.append(np.maximum.reduceat(response, starts))
+            pooled.append(np.maximum.reduceat(response, bounds)[::2])
         features = np.maximum(np.concatenate(pooled, 1) + self.weights["bias"], 0)
         return np.split(features @ self.weights["output"] + self.weights["base"], np.cumsum(self.heads)[:-1], axis=1)
