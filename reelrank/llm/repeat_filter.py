@@ -27,7 +27,7 @@ from reelrank.llm.words import odd_multipliers
 MAX_WIDTH_LOG2 = 29
 MIN_WIDTH_LOG2 = 20
 SHARD_LOG2 = 20          # cells of a range that is merged by itself
-FLUSH_KEYS = 2_000_000   # keys that a task gathers before it sends their cells
+FLUSH_KEYS = 4_000_000   # keys that a task gathers before it sends their cells
 
 
 @dataclass(frozen=True)

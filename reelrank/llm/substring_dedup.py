@@ -31,13 +31,14 @@ from reelrank.llm.words import hashes, odd_multipliers, run_hashes, utf8
 LAST_ID = 2**63 - 1
 GATHERED_RUNS = 2_000_000  # repeated runs that a task holds before it passes them on
 
-CLAIMS = "run long, proof int, doc_id long, place long, settled binary"
+# detail: 16 more bits of the run's hash, 16 bits of the text's hash, 32 bits for the place of the run.
+CLAIMS = "run long, doc_id long, detail long, settled binary"
 RESULT = "doc_id long, kept_text string, n_words long, n_removed long"
 
 
 def _text_mark(text: bytes) -> int:
-    """31 bits that tell apart rows with one doc_id and different texts."""
-    return xxh3_64_intdigest(text) >> 33
+    """16 bits that tell apart rows with one doc_id and different texts."""
+    return xxh3_64_intdigest(text) >> 48
 
 
 def _claims(runs: np.ndarray, proofs: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
@@ -60,12 +61,10 @@ def _claims(runs: np.ndarray, proofs: np.ndarray, ids: np.ndarray, places: np.nd
     claims, groups = int(open_.sum()), len(starts)
     return pa.RecordBatch.from_arrays([
         pa.array(np.concatenate([runs[open_].view(np.int64), done_ids[starts]])),
-        pa.array(np.concatenate([proofs[open_].view(np.int32), np.zeros(groups, np.int32)])),
         pa.array(np.concatenate([ids[open_], done_ids[starts]])),
-        pa.array(np.concatenate([places[open_], np.zeros(groups, np.int64)]),
-                 mask=np.concatenate([np.zeros(claims, bool), np.ones(groups, bool)])),
+        pa.array(np.concatenate([places[open_] | proofs[open_] << 48, np.zeros(groups, np.int64)])),
         pa.array([None] * claims + settled, pa.binary()),
-    ], ["run", "proof", "doc_id", "place", "settled"])
+    ], ["run", "doc_id", "detail", "settled"])
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -100,7 +99,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
                 at = np.flatnonzero(repeat_filter.maybe_repeated(runs, bits, shape))
                 if not len(at):
                     continue
-                proofs = (run_hashes(word_hashes, proof_factors)[at] >> np.uint64(32)).astype(np.uint32)
+                proofs = (run_hashes(word_hashes, proof_factors)[at] >> np.uint64(48)).astype(np.int64)
                 held.append((runs[at], proofs, np.full(len(at), LAST_ID if doc_id is None else doc_id),
                              at + (_text_mark(text) << 32)))
                 count += len(at)
@@ -111,7 +110,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
             yield _claims(*map(np.concatenate, zip(*held)))
 
     same_run = Window.partitionBy("run", "proof").orderBy("doc_id")
-    removed = (docs.mapInArrow(claims, CLAIMS)
+    removed = (docs.mapInArrow(claims, CLAIMS).repartition("run")
+               .withColumns({"proof": F.shiftrightunsigned("detail", 48),
+                             "place": F.when(F.isnull("settled"), F.col("detail").bitwiseAND(2**48 - 1))})
                .withColumn("first_id", F.min(F.when(F.isnull("settled"), F.col("doc_id"))).over(same_run))
                .where("settled is not null or first_id < doc_id")
                .groupBy(F.col("doc_id").alias("removed_id"))
