@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import exact_dedup, html_text, language_id, packing, substring_dedup, toxicity
+from reelrank.llm import (
+    decontaminate, exact_dedup, html_text, language_id, license_scan, packing, similar_texts, substring_dedup, toxicity)
 from reelrank.sources.tables import table_path
 
 
@@ -61,3 +62,18 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     pieces = packing.token_pieces(read(spark, data_dir, "documents"), path, capacity=2048)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.assign_sequences(digests, capacity=2048)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its place and coverage."""
+    return license_scan.find_notices(read(spark, data_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark passage that a document repeats, with its place and edits."""
+    return decontaminate.find_passages(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document its class of similar documents (Jaccard 0.8 of word 5-grams) and its number of links."""
+    return similar_texts.similar_texts(read(spark, data_dir, "documents"), threshold=0.8)
