@@ -98,8 +98,8 @@ def search_movies(movies: DataFrame, ratings: DataFrame, searches, limit: int =
             cond = cond & F.col("title").endswith(f"({y})")
         branches.append(movies.filter(cond).select(F.lit(int(search_id)).alias("search_id"), "movie_id", "title",
                                                    "genres").orderBy("movie_id").limit(limit))
-    matches = branches[0]
-    for branch in branches[1:]:
+    matches = movies.where("false").select(F.lit(0).alias("search_id"), "movie_id", "title", "genres")
+    for branch in branches:
         matches = matches.unionByName(branch)
     keys = matches.select("movie_id").distinct()
     stats = movie_rating_stats(ratings.join(F.broadcast(keys), "movie_id", "left_semi"))

@@ -46,12 +46,21 @@ def test_part(spark: SparkSession, data_dir: str) -> DataFrame:
     return split(spark, data_dir).filter(F.col("part") == "test").drop("bucket", "part")
 
 
+def _rating_files(spark: SparkSession, data_dir: str) -> tuple:
+    """What tells one state of the ratings table from another: its files, sizes and times."""
+    files = Tables(spark, data_dir).ratings.select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+
+
 def fitted_model(spark: SparkSession, data_dir: str, scope: str = "train",
                  settings: AlsSettings = AlsSettings()) -> ALSModel:
     """The model fit on the training part (``scope='train'``) or on all
-    prepared ratings (``scope='all'``), fit once per session."""
-    key = (spark.sparkContext.applicationId, data_dir, scope, settings)
+    prepared ratings (``scope='all'``), fit once for the same rating files."""
+    key = (spark.sparkContext.applicationId, data_dir, _rating_files(spark, data_dir), scope, settings)
     if key not in _MODELS:
+        for old in [k for k in _MODELS if k[:2] == key[:2] and k[2] != key[2]]:
+            del _MODELS[old]  # fit on files that are no longer there
         ensure_checkpoint_dir(spark)
         rows = training_part(spark, data_dir) if scope == "train" else prepared(spark, data_dir)
         _MODELS[key] = recommend.train_als(rows, settings)
@@ -130,10 +139,11 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """50 best-scored movies per user from the model fit on all prepared ratings."""
     model = fitted_model(spark, data_dir, "all")
-    titles = Tables(spark, data_dir).movies.select(F.col("movie_id").cast("int").alias("movie_id"), "title")
+    titles = Tables(spark, data_dir).movies.select("movie_id", "title")
     return (recommend.recommend_candidates(model, recommend.CANDIDATES)
+            .withColumn("movie_id", F.col("movie_id").cast("bigint"))
             .join(titles, "movie_id", "left")
-            .select("user_id", "candidate_rank", "movie_id", "raw_score", "title"))
+            .select("user_id", "candidate_rank", F.col("movie_id").cast("int").alias("movie_id"), "raw_score", "title"))
 
 
 def recommend_for_users(spark: SparkSession, data_dir: str, users: DataFrame | None = None) -> DataFrame:

@@ -54,6 +54,12 @@ def layout_columns(parsed: DataFrame, file_name: str, typed: bool = False) -> Da
     return parsed.filter(F.col("file_name") == file_name).select("line_no", *cols)
 
 
+# Blanks at the ends of fields stay, and a missing field differs from an empty one: it is written as a
+# private-use character, which ISO-8859-1 text can't hold.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": "\ue000",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv_exports(parsed: DataFrame, output_root: str) -> dict[str, str]:
     """One UTF-8 CSV folder per export file, header first, lines in order.
 
@@ -64,8 +70,7 @@ def write_csv_exports(parsed: DataFrame, output_root: str) -> dict[str, str]:
     for file_name in LAYOUTS:
         location = f"{output_root.rstrip('/')}/{file_name.replace('.dat', '')}"
         (layout_columns(parsed, file_name).orderBy("line_no").drop("line_no")
-         .write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
-         .option("encoding", "UTF-8").csv(location))
+         .write.mode("overwrite").options(**CSV_OPTIONS).csv(location))
         locations[file_name] = location
     return locations
 
@@ -75,8 +80,7 @@ def read_typed_csv(spark: SparkSession, location: str, file_name: str) -> DataFr
 
     A malformed file fails the read (FAILFAST) rather than yielding nulls.
     """
-    raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-           .option("mode", "FAILFAST").option("inferSchema", False).csv(location))
+    raw = spark.read.options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST", inferSchema=False).csv(location)
     return raw.select(*[F.col(name).cast(kind).alias(name) for name, kind in LAYOUTS[file_name]])
 
 

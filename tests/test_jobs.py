@@ -127,7 +127,7 @@ def test_merge_applies_each_action_once(spark, tiny):
     want = jobs.merge_tables(stored, Tables(spark, tiny).web_actions)
     for name in jobs.MERGED_TABLES:
         cols = [f.name for f in SCHEMAS[name].fields if f.name in want[name].columns]
-        assert bag(read_table(spark, f"{root}/v1", name).select(*cols)) == bag(want[name].select(*cols))
+        assert bag(read_table(spark, jobs.current_state(spark, root)[2], name).select(*cols)) == bag(want[name].select(*cols))
 
 
 def test_train_and_recommend_replaces_eligible_users_only(spark, tiny):
