@@ -36,10 +36,15 @@ class LanguageModel:
 
 def train(labelled: DataFrame) -> LanguageModel:
     """Fit a model on doc_id, text and lang; rows without text or lang are left out."""
+    labelled = labelled.where("lang is not null and text is not null").select(
+        "doc_id", "text", "lang", F.xxhash64("doc_id", "text").alias("order"))
+    # Only rows whose hash is low enough are ranked, so a common language stays a small group at any size.
+    # The network has a class for each language, which keeps their totals small enough to broadcast.
+    totals = labelled.groupBy("lang").agg(F.count("*").alias("total"))
+    share = F.col("order") / F.lit(2.0**64) + 0.5
     place = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - WINDOW_BYTES, F.lit(1)))
-    pieces = (labelled.where("lang is not null and text is not null")
-              .select("lang", F.xxhash64("doc_id").alias("order"),
-                      F.substring("text", (place + 1).cast("int"), F.lit(WINDOW_BYTES)).alias("piece"))
+    pieces = (labelled.join(F.broadcast(totals), "lang").where(share * F.col("total") <= 2 * SAMPLE_ROWS)
+              .select("lang", "order", F.substring("text", (place + 1).cast("int"), F.lit(WINDOW_BYTES)).alias("piece"))
               .withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("order", "piece")))
               .where(F.col("number") <= SAMPLE_ROWS).select("lang", "piece").toPandas().sort_values(["lang", "piece"]))
     languages = sorted(pieces["lang"].unique())
