@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.alignment import GRAM, GramIndex, align, apart, characters, grams, plain
+from reelrank.llm.batches import stored
 from reelrank.llm.words import utf8
 
 EDIT_SHARE = 0.1         # edits for each byte of a passage
@@ -104,4 +105,4 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         part = docs.mapInArrow(matched, MATCHES)
         found = part if found is None else found.unionByName(part)
-    return found
+    return stored(found, "benchmark-passages")

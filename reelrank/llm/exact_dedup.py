@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm import repeat_filter
+from reelrank.llm.batches import stored
 from reelrank.llm.words import utf8
-from reelrank.session import new_work_dir
 
 BLANKS = b" \t\n\v\f\r"
 FINGERPRINTS = "doc_id long, text_sha256 binary, n_chars long"
@@ -52,11 +52,8 @@ def find_equal_texts(docs: DataFrame) -> DataFrame:
     keep_id, group_size, kept and text_sha256 (lowercase hex, of the text
     without blanks).
     """
-    spark = docs.sparkSession
-    location = new_work_dir(spark, "text-hashes")
-    (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_fingerprints, FINGERPRINTS)
-     .withColumn("row", F.monotonically_increasing_id()).write.parquet(location))
-    rows = spark.read.schema(FINGERPRINTS + ", row long").parquet(location)
+    rows = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_fingerprints, FINGERPRINTS)
+                  .withColumn("row", F.monotonically_increasing_id()), "text-hashes")
 
     shape = repeat_filter.Shape.for_keys(rows.count(), rows=3)
     bloom = repeat_filter.build(rows.select("text_sha256"), lambda batch: iter([_keys(batch.column(0))]), shape)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.llm.batches import stored
 from reelrank.llm.text_cnn import TextCnn, joined, softmax
 from reelrank.llm.words import utf8
 
@@ -98,5 +99,5 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(np.minimum(scores, 1.0))],
                 ["doc_id", "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        labelled, "doc_id long, lang_pred string, score double")
+    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        labelled, "doc_id long, lang_pred string, score double"), "languages")

@@ -23,12 +23,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from reelrank.llm.batches import small_batches
 from reelrank.llm.tokens import encoder, share_tokenizer
 from reelrank.llm.words import utf8
 from reelrank.session import new_work_dir
@@ -37,7 +39,7 @@ SEPARATOR = b"\0\0\0\0"
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 TEXTS_AT_ONCE = 256
 # Columns that a piece carries while it looks for its place.
-TASK, RANK, BEFORE = "_packing_task", "_packing_rank", "_packing_before"
+TASK, RANK, BEFORE, PLACE = "_packing_task", "_packing_rank", "_packing_before", "_packing_place"
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
@@ -142,7 +144,8 @@ def assign_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
                 [*batch.columns, pa.array(np.full(len(lengths), task, np.int32)), pa.array(ranks)], numbered.names)
 
     location = new_work_dir(spark, "pieces")
-    pieces.mapInArrow(number, numbered).write.option("compression", "zstd").parquet(location)
+    with small_batches(spark):
+        pieces.mapInArrow(number, numbered).write.option("compression", "zstd").parquet(location)
     written = spark.read.schema(numbered).parquet(location)
 
     by_task = written.groupBy("length", TASK).count()
@@ -153,19 +156,16 @@ def assign_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     earlier = Window.partitionBy("length").orderBy(TASK).rowsBetween(Window.unboundedPreceding, -1)
     before = by_task.select("length", TASK, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(BEFORE))
 
-    placed = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = plan.value
+    # Only the length and rank go to Python, not the ids.
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        steps, lengths, ranks = plan.value, length.to_numpy(), rank.to_numpy()
         keys = steps[:, 0] << 48 | steps[:, 1]
-        for batch in batches:
-            lengths = batch.column("length").to_numpy()
-            ranks = batch.column(RANK).to_numpy() + batch.column(BEFORE).to_numpy()
-            _, first_rank, first_sequence, each, offset = steps[
-                np.searchsorted(keys, lengths << 48 | ranks, side="right") - 1].T
-            turn = ranks - first_rank
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in columns), pa.array(first_sequence + turn // each),
-                 pa.array(offset + turn % each * lengths)], placed.names)
-
-    return (written.join(before, ["length", TASK]).select(*columns, RANK, BEFORE).mapInArrow(place, placed))
+        _, first_rank, first_sequence, each, offset = steps[
+            np.searchsorted(keys, lengths << 48 | ranks, side="right") - 1].T
+        turn = ranks - first_rank
+        return pd.DataFrame({"sequence_id": first_sequence + turn // each, "offset": offset + turn % each * lengths})
+
+    return (written.join(before, ["length", TASK])
+            .select(*columns, place("length", F.col(RANK) + F.col(BEFORE)).alias(PLACE))
+            .select(*columns, f"{PLACE}.sequence_id", f"{PLACE}.offset"))
