@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions import titles
@@ -43,16 +43,19 @@ def year_facets(movies: DataFrame) -> DataFrame:
     return number_rows(years, [F.col("year").desc()], name="rank")
 
 
-def catalog_with_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Every catalog movie with display title, count (0 if none) and mean
-    rounded to 2 places (null if none)."""
+def with_listing_stats(rows: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add to rows with a movie_id its rating_count (0 if none) and
+    mean_rating, rounded to 2 places (null if none)."""
     stats = movie_rating_stats(ratings)
-    return (movies.select("movie_id", "title", titles.display_title(F.col("title")).alias("display_title"),
-                          "genres")
-            .join(stats, "movie_id", "left")
-            .select("movie_id", "title", "display_title", "genres",
-                    F.coalesce(F.col("rating_count"), F.lit(0)).alias("rating_count"),
-                    round_half_up(F.col("mean_rating"), 2).alias("mean_rating")))
+    return (rows.join(stats, "movie_id", "left")
+            .withColumn("rating_count", F.coalesce(F.col("rating_count"), F.lit(0)))
+            .withColumn("mean_rating", round_half_up(F.col("mean_rating"), 2)))
+
+
+def catalog_with_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Every catalog movie with its display title and listing statistics."""
+    listed = movies.select("movie_id", "title", titles.display_title(F.col("title")).alias("display_title"), "genres")
+    return with_listing_stats(listed, ratings)
 
 
 def movie_detail(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -79,31 +82,29 @@ def search_movies(movies: DataFrame, ratings: DataFrame, searches, limit: int =
     genre token, title ending in '(year)'.  Each search keeps its first
     ``limit`` matches by movie_id, then gains rating statistics.
 
-    Every search becomes its own filtered scan with literal predicates (the
-    year test reaches the Parquet reader as a pushed filter) and a top-k
-    by movie_id; the branches are unioned.  Statistics are aggregated only
-    for the matched movies, at most ``limit`` per search, so that key set is
-    broadcast to the ratings scan.
+    One scan tests every search on each movie, and the first matches are cut
+    before the shuffle.
     """
-    branches = []
-    for search_id, query, genre, year in searches:
+    found = []
+    for number, (_, query, genre, year) in enumerate(searches):
         q, g, y = _stripped(query).lower(), _stripped(genre).lower(), _stripped(year)
         cond = F.lit(True)
         if q:
-            cond = cond & (F.instr(F.lower(F.col("title")), F.lit(q)) > 0)
+            cond = cond & F.contains(F.col("_title"), F.lit(q))
         if g:
-            tokens = F.transform(titles.genre_tokens(F.col("genres")), lambda x: F.lower(x))
-            cond = cond & F.coalesce(F.array_contains(tokens, F.lit(g)), F.lit(False))
+            cond = cond & F.array_contains("_genres", F.lit(g))
         if y:
             cond = cond & F.col("title").endswith(f"({y})")
-        branches.append(movies.filter(cond).select(F.lit(int(search_id)).alias("search_id"), "movie_id", "title",
-                                                   "genres").orderBy("movie_id").limit(limit))
-    matches = movies.where("false").select(F.lit(0).alias("search_id"), "movie_id", "title", "genres")
-    for branch in branches:
-        matches = matches.unionByName(branch)
-    keys = matches.select("movie_id").distinct()
-    stats = movie_rating_stats(ratings.join(F.broadcast(keys), "movie_id", "left_semi"))
-    return (matches.join(stats, "movie_id", "left")
+        found.append(F.when(cond, F.lit(number)))
+    first = Window.partitionBy("_search").orderBy("movie_id")
+    ids = F.lit([int(search[0]) for search in searches]).cast("array<int>")
+    matches = (movies.select("movie_id", "title", "genres", F.lower("title").alias("_title"),
+                             F.transform(titles.genre_tokens(F.col("genres")), F.lower).alias("_genres"))
+               .select("movie_id", "title", "genres",
+                       F.explode(F.array_compact(F.array(*found).cast("array<int>"))).alias("_search"))
+               .withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= limit)
+               .select(F.get(ids, F.col("_search")).alias("search_id"), "movie_id", "title", "genres"))
+    return (matches.join(movie_rating_stats(ratings), "movie_id", "left")
             .select("search_id", "movie_id", "title",
                     titles.display_title(F.col("title")).alias("display_title"), "genres",
                     F.coalesce(F.col("rating_count"), F.lit(0)).alias("rating_count"), "mean_rating"))

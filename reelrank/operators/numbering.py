@@ -1,4 +1,8 @@
-"""Consecutive row numbers within groups, safe for hot groups.
+"""Row numbers and running totals within groups, safe for hot groups.
+
+``running_total`` splits each group by a coarse step of its order that the
+caller names, such as the day of a comment, and stays lazy.  ``number_rows``
+needs no such step, but runs a job when it is called.
 
 ``row_number().over(Window.partitionBy(key))`` sends each group to one
 task, so a movie holding a tenth of all comments, or a user with millions
@@ -68,3 +72,25 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], by: Sequence[str]
     joined = ranged.join(blocks, cond, "inner")
     position = (F.col("_ordinal") - F.col("_first") + F.col("_offset") + F.lit(1)).cast("int")
     return joined.select(*df.columns, position.alias(name))
+
+
+def running_total(df: DataFrame, amount: Column, order: Sequence[str | Column], by: Sequence[str],
+                  step: Column, name: str, falling: bool = False) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the ``by`` group up to this row in ``order``.
+
+    ``step`` must rise, or with ``falling`` fall, along ``order`` (nulls last);
+    rows of one step of a group are summed in one task.  Sums of earlier steps
+    are added from an aggregate with one row per step.  No job runs early, and
+    filters on ``by`` pass to the scan.  Null keys form their own group.
+    """
+    stepped = df.withColumn("_step", step)
+    along = F.col("_step").desc_nulls_last() if falling else F.col("_step").asc_nulls_last()
+    earlier = Window.partitionBy(*by).orderBy(along).rowsBetween(Window.unboundedPreceding, -1)
+    sums = (stepped.groupBy(*by, "_step").agg(F.sum(amount).alias("_sum"))
+            .select(*[F.col(key).alias(f"_key_{key}") for key in by], F.col("_step").alias("_key__step"),
+                    F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")))
+    within = (Window.partitionBy(*by, "_step").orderBy(*[_as_column(c) for c in order])
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = stepped.withColumn("_within", F.sum(amount).over(within))
+    same = [summed[key].eqNullSafe(sums[f"_key_{key}"]) for key in [*by, "_step"]]
+    return summed.join(sums, same).select(*df.columns, (F.col("_within") + F.col("_before")).alias(name))

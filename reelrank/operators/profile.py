@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.numeric import counted_rating
-from reelrank.operators.numbering import number_rows
+from reelrank.operators.numbering import running_total
 from reelrank.operators.stats import movie_rating_stats
 
 
@@ -118,27 +118,27 @@ def exact_quantiles(values: DataFrame, probabilities: Sequence[float]) -> DataFr
     """Exact interpolated quantiles of ``value`` per ``series``.
 
     Quantile p sits at 0-based position p*(n-1) of the sorted values and
-    blends its two neighbours linearly.  Values are numbered by a
-    distributed sort, then only the needed positions are kept, so no
-    task ever holds a whole series.  Returns (series, p, quantile).
+    blends its two neighbours linearly.  Equal values are counted first; running
+    totals of the counts tell which value holds a position.  Values of one
+    thousandth are totalled in one task.  Returns (series, p, quantile).
     """
-    values = values.filter(F.col("value").isNotNull())
-    counts = values.groupBy("series").agg(F.count(F.lit(1)).alias("_n"))
-    wanted = (counts.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probabilities])))
-              .withColumn("_pos", F.col("p") * (F.col("_n") - 1))
-              .withColumn("_lo", F.floor("_pos").cast("long"))
-              .withColumn("_hi", F.ceil("_pos").cast("long")))
-    numbered = number_rows(values, [F.col("value").asc()], by=["series"], name="_rank")
-    needed = (wanted.select("series", F.col("_lo").alias("_idx"))
-              .unionByName(wanted.select("series", F.col("_hi").alias("_idx"))).distinct())
-    picked = (numbered.withColumn("_idx", (F.col("_rank") - 1).cast("long"))
-              .join(needed, ["series", "_idx"], "left_semi")
-              .select("series", "_idx", "value"))
-    lo = picked.select("series", F.col("_idx").alias("_lo"), F.col("value").alias("_vlo"))
-    hi = picked.select("series", F.col("_idx").alias("_hi"), F.col("value").alias("_vhi"))
-    return (wanted.join(lo, ["series", "_lo"]).join(hi, ["series", "_hi"])
-            .select("series", "p",
-                    (F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))).alias("quantile")))
+    counts = (values.filter(F.col("value").isNotNull()).groupBy("series", "value")
+              .agg(F.count(F.lit(1)).alias("_rows")))
+    upto = running_total(counts, F.col("_rows"), ["value"], by=["series"],
+                         step=F.floor(F.col("value") * 1000), name="_upto")
+    wanted = (counts.groupBy("series").agg(F.sum("_rows").alias("_n"))
+              .withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probabilities])))
+              .withColumn("_pos", F.col("p") * (F.col("_n") - 1)))
+    # A value may hold the position below, the one above or both.
+    low, high = F.floor("_pos"), F.ceil("_pos")
+
+    def holds(position):
+        return (position >= F.col("_upto") - F.col("_rows")) & (position < F.col("_upto"))
+
+    return (upto.join(wanted, "series").where(holds(low) | holds(high))
+            .groupBy("series", "p", "_pos").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+            .select("series", "p", (F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo")))
+                    .alias("quantile")))
 
 
 def quartile_summary(ratings: DataFrame, min_ratings: int = 50) -> DataFrame:
@@ -200,10 +200,13 @@ def approx_activity_quartiles(ratings: DataFrame, percentiles: Sequence[float] =
         "users", F.col("value").cast("bigint").alias("value"))
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per movie."""
+def approx_distinct_raters(ratings: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct raters per movie, within about 1 %.
+
+    The sketch of a movie grows with its raters, up to 2 ** log_buckets buckets.
+    """
     return (ratings.filter(F.col("movie_id").isNotNull()).groupBy("movie_id")
-            .agg(F.approx_count_distinct("user_id", rsd).alias("raters")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets)).alias("raters")))
 
 
 def approx_rating_quantiles(ratings: DataFrame, min_ratings: int = 50, accuracy: int = 10000) -> DataFrame:

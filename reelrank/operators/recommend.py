@@ -10,14 +10,13 @@ table is never materialised.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.numeric import clamp, is_value
-from reelrank.session import ensure_checkpoint_dir
 
 # Settings of the service's factor model: explicit ratings, non-negative
 # factors, rank 10, 10 iterations, regularisation 0.1, seed 42.
@@ -30,14 +29,9 @@ SWEEP_RANKS = (5, 10, 15, 20, 25)
 # Candidates drawn from the model per user, and recommendations kept.
 CANDIDATES = 50
 RECOMMENDATIONS = 10
-# Largest movie-factor matrix (bytes of float32) that is broadcast to score
-# users with one matrix product per batch; larger catalogs use MLlib's
-# blocked top-k instead.
-MAX_BROADCAST_FACTORS = 256 * 1024 * 1024
-# Scores held at once by one task: users per batch x movies.
-SCORE_CELLS_PER_BATCH = 16 * 1024 * 1024
-
-CANDIDATE_SCHEMA = "user_id int, candidate_rank int, movie_id int, raw_score float"
+# User and movie blocks of a fit.  Each task of the set-up holds blocks x blocks
+# parts, so the number follows the ratings (about ten million a block), not the cores.
+DEFAULT_BLOCKS = 10
 
 
 @dataclass(frozen=True)
@@ -46,19 +40,15 @@ class AlsSettings:
     max_iter: int = DEFAULT_MAX_ITER
     reg_param: float = DEFAULT_REG_PARAM
     seed: int = DEFAULT_SEED
+    blocks: int = DEFAULT_BLOCKS
 
 
 def train_als(training: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel:
-    """Fit explicit, non-negative ALS on (user_id int, movie_id int, rating float).
-
-    The factor blocks follow the cluster's default parallelism, so each
-    iteration's shuffles use every core once.
-    """
-    blocks = max(1, training.sparkSession.sparkContext.defaultParallelism)
+    """Fit explicit, non-negative ALS on (user_id int, movie_id int, rating float)."""
     als = ALS(rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg_param,
               seed=settings.seed, nonnegative=True, implicitPrefs=False,
               userCol="user_id", itemCol="movie_id", ratingCol="rating",
-              numUserBlocks=blocks, numItemBlocks=blocks,
+              numUserBlocks=settings.blocks, numItemBlocks=settings.blocks,
               coldStartStrategy="drop", checkpointInterval=10)
     return als.fit(training.select("user_id", "movie_id", "rating"))
 
@@ -101,92 +91,48 @@ def evaluate_predictions(test: DataFrame, predictions: DataFrame, train_mean) ->
         F.sqrt(F.avg(err * err)).alias("rmse"), F.sqrt(F.avg(base * base)).alias("baseline_rmse"))
 
 
-def _top_scores(model: ALSModel, k: int, users: DataFrame | None) -> DataFrame:
-    if users is None:
-        recs = model.recommendForAllUsers(k)
-    else:
-        recs = model.recommendForUserSubset(users, k)
-    return recs.select("user_id", F.inline("recommendations"))
-
-
-def _broadcast_top_k(model: ALSModel, k: int, users: DataFrame | None) -> DataFrame | None:
-    """Exact top-k by a broadcast movie-factor matrix, or None when too large.
-
-    The matrix size is checked before anything is broadcast.  User factors
-    stay distributed: each task scores its users in batches with one float32
-    matrix product (the precision MLlib scores with) and keeps the k best by
-    a stable sort, so equal scores fall in movie_id order.
-    """
-    import numpy as np
-    import pandas as pd
-
-    spark = model.userFactors.sparkSession
-    movies = model.itemFactors.count()
-    if movies == 0 or movies * model.rank * 4 > MAX_BROADCAST_FACTORS:
-        return None
-    rows = model.itemFactors.select("id", "features").orderBy("id").toPandas()
-    ids = rows["id"].to_numpy(dtype=np.int32)
-    matrix = np.stack(rows["features"].to_numpy()).astype(np.float32)
-    shared = spark.sparkContext.broadcast((ids, matrix))
-    keep = min(k, movies)
-    batch = max(1, SCORE_CELLS_PER_BATCH // movies)
-
-    def score(frames):
-        movie_ids, factors = shared.value
-        for frame in frames:
-            for start in range(0, len(frame), batch):
-                part = frame.iloc[start:start + batch]
-                vectors = np.stack(part["features"].to_numpy()).astype(np.float32)
-                scores = vectors @ factors.T
-                order = np.argsort(-scores, axis=1, kind="stable")[:, :keep]
-                best = np.take_along_axis(scores, order, axis=1)
-                yield pd.DataFrame({
-                    "user_id": np.repeat(part["id"].to_numpy(dtype=np.int32), keep),
-                    "candidate_rank": np.tile(np.arange(1, keep + 1, dtype=np.int32), len(part)),
-                    "movie_id": movie_ids[order].reshape(-1),
-                    "raw_score": best.reshape(-1).astype(np.float32)})
-
-    factors = model.userFactors.select("id", "features")
-    if users is not None:
-        factors = factors.join(users.select(F.col("user_id").alias("id")), "id", "left_semi")
-    return factors.mapInPandas(score, CANDIDATE_SCHEMA)
+def _equal_movies(model: ALSModel, k: int) -> DataFrame:
+    """(movie_id, equal_ids): for movies that share their vector, the k lowest ids that have it."""
+    items = model.itemFactors.select("id", "features")
+    lowest = Window.partitionBy("features").orderBy("id")
+    shared = (items.withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= k)
+              .groupBy("features").agg(F.collect_list("id").alias("equal_ids"))
+              .where(F.size("equal_ids") > 1))
+    return items.join(shared, "features").select(F.col("id").alias("movie_id"), "equal_ids")
 
 
 def recommend_candidates(model: ALSModel, k: int = CANDIDATES, users: DataFrame | None = None) -> DataFrame:
     """The k best-scored movies per trained user, seen ones included.
 
-    Returns (user_id, candidate_rank, movie_id, raw_score); equal scores
-    are ordered by movie_id, also across the k-th place.  When the movie
-    factors fit the broadcast bound, users are scored exactly against the
-    broadcast matrix.  Otherwise MLlib's blocked top-k is used; it keeps an
-    arbitrary one of equal scores at the cut, so k + 1 are drawn: where the
-    (k+1)-th score is below the k-th the cut is exact; for the few users
-    whose k-th and (k+1)-th scores are equal, every movie is scored for
-    that user alone and the tie is resolved by movie_id.
+    Returns (user_id, candidate_rank, movie_id, raw_score); equal scores are
+    ordered by movie_id.  MLlib keeps any of the movies that tie at the k-th
+    place, so those with lower ids are put back: where the k-th score is zero,
+    the least that non-negative factors give, all movies outside the list
+    score zero and the k lowest ids hold every one that can enter; elsewhere
+    the movies with the same vector as the last one tie with it.  Different
+    vectors that happen to score the same at the cut stay as MLlib chose.
     """
-    wanted = None if users is None else users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
-    exact = _broadcast_top_k(model, k, wanted)
-    if exact is not None:
-        return exact
-    # The pool (k + 1 rows per user) is written once to the checkpoint folder
-    # so the cut and the tie check read it without scoring twice.
-    ensure_checkpoint_dir(model.userFactors.sparkSession)
-    pool = _top_scores(model, k + 1, wanted).checkpoint(eager=True)
-    w = Window.partitionBy("user_id").orderBy(F.col("rating").desc(), F.col("movie_id").asc())
-    per_user = Window.partitionBy("user_id")
-    # At most k + 1 rows per user reach these windows.
-    ranked = (pool.withColumn("_r", F.row_number().over(w))
-              .withColumn("_kth", F.max(F.when(F.col("_r") == k, F.col("rating"))).over(per_user))
-              .withColumn("_next", F.max(F.when(F.col("_r") == k + 1, F.col("rating"))).over(per_user)))
-    is_tied = F.col("_next").isNotNull() & (F.col("_next") == F.col("_kth"))
-    flat = ranked.filter(~is_tied & (F.col("_r") <= k)).select("user_id", "movie_id", "rating")
-    tied = ranked.filter(is_tied & (F.col("_r") == 1)).select("user_id")
-    if tied.limit(1).count():
-        exact = _top_scores(model, model.itemFactors.count(), tied)
-        exact = exact.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
-        flat = flat.unionByName(exact)
-    return flat.select("user_id", F.row_number().over(w).cast("int").alias("candidate_rank"),
-                       "movie_id", F.col("rating").alias("raw_score"))
+    if users is None:
+        best = model.recommendForAllUsers(k)
+    else:
+        best = model.recommendForUserSubset(users.select(F.col("user_id").cast("int").alias("user_id")).distinct(), k)
+    lowest = [row["id"] for row in model.itemFactors.select("id").orderBy("id").limit(k).collect()]
+    last = F.element_at("recommendations", -1)
+    best = best.select("user_id", "recommendations", last["movie_id"].alias("movie_id"), last["rating"].alias("cut"))
+    tied = (F.when(F.col("cut") == 0, F.lit(lowest).cast("array<int>"))
+            .otherwise(F.coalesce("equal_ids", F.array().cast("array<int>"))))
+    others = F.array_except(tied, F.col("recommendations.movie_id"))
+
+    def place(movie_id, score):  # sorts by falling score, then by id
+        return F.struct((-score).alias("below"), movie_id.alias("movie_id"))
+
+    ranked = F.array_sort(F.concat(
+        F.transform("recommendations", lambda r: place(r["movie_id"], r["rating"])),
+        F.transform(others, lambda movie_id: place(movie_id, F.col("cut")))))
+    return (best.join(_equal_movies(model, k), "movie_id", "left")
+            .select("user_id", F.posexplode(F.slice(ranked, 1, k)).alias("place", "movie"))
+            .select("user_id", (F.col("place") + 1).alias("candidate_rank"), "movie.movie_id",
+                    (-F.col("movie.below")).alias("raw_score")))
 
 
 def exclude_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
@@ -251,4 +197,4 @@ def sweep_ranks(training: DataFrame, test: DataFrame, ranks: Sequence[int] = SWE
                 settings: AlsSettings = AlsSettings()):
     """Fit one model per rank on the same split; yields (rank, model)."""
     for rank in ranks:
-        yield rank, train_als(training, AlsSettings(rank, settings.max_iter, settings.reg_param, settings.seed))
+        yield rank, train_als(training, replace(settings, rank=rank))

@@ -1,9 +1,9 @@
 """Per-user and per-movie page views, computed for all keys at once.
 
 Pages of the service show one user or one movie at a time; here each view
-is a table over every key, so a page is a filtered read.  Whole-group
-numbering goes through ``number_rows`` so a very active user or a movie
-with a tenth of all comments is spread over many tasks.
+is a table over every key, so a page is a filtered read.  Positions are
+counted in steps of the order (a day, a block of movie ids), so a very active
+user or a movie with a tenth of all comments is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions import titles
 from reelrank.functions.numeric import is_value
-from reelrank.operators.catalog import catalog_with_stats
-from reelrank.operators.numbering import number_rows
+from reelrank.operators.catalog import with_listing_stats
+from reelrank.operators.numbering import running_total
 from reelrank.operators.ratings import prepared_ratings
 
 
@@ -42,8 +42,9 @@ def _favorite_order():
 def user_favorites(ratings: DataFrame, movies: DataFrame, min_rating: float = 4.0) -> DataFrame:
     """Raw ratings of ``min_rating`` or more with catalog details, numbered per user."""
     rows = _favorite_rows(ratings, movies, min_rating)
-    numbered = number_rows(rows, _favorite_order(), by=["user_id"])
-    return numbered.select("user_id", "position", "movie_id", "rating", "timestamp", "title", "genres")
+    step = F.struct((-F.col("rating")).alias("below"), F.floor(F.col("movie_id") / 1000).alias("block"))
+    numbered = running_total(rows, F.lit(1), _favorite_order(), by=["user_id"], step=step, name="position")
+    return numbered.select("user_id", F.col("position").cast("int").alias("position"), "movie_id", "rating", "timestamp", "title", "genres")
 
 
 def top_favorites(ratings: DataFrame, movies: DataFrame, n: int = 10, min_rating: float = 4.0) -> DataFrame:
@@ -61,11 +62,13 @@ def top_favorites(ratings: DataFrame, movies: DataFrame, n: int = 10, min_rating
 
 def watchlist_view(watchlist: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Watchlist rows of catalog movies with listing statistics, newest first."""
-    catalog = catalog_with_stats(movies, ratings).drop("title")
-    rows = watchlist.join(catalog, "movie_id")
-    numbered = number_rows(rows, [F.col("added_at").desc(), F.col("movie_id").asc()], by=["user_id"])
-    return numbered.select("user_id", "position", "movie_id", "display_title", "genres", "rating_count",
-                           "mean_rating", "added_at")
+    rows = watchlist.join(movies.select("movie_id", "title", "genres"), "movie_id")
+    numbered = running_total(rows, F.lit(1), [F.col("added_at").desc(), F.col("movie_id").asc()], by=["user_id"],
+                             step=F.floor(F.col("added_at") / 86400), name="position", falling=True)
+    return with_listing_stats(numbered, ratings).select(
+        "user_id", F.col("position").cast("int").alias("position"), "movie_id",
+        titles.display_title(F.col("title")).alias("display_title"), "genres", "rating_count", "mean_rating",
+        "added_at")
 
 
 def comments_with_rating(comments: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -77,9 +80,10 @@ def comments_with_rating(comments: DataFrame, ratings: DataFrame) -> DataFrame:
     current = prepared_ratings(ratings).select(
         F.col("user_id").cast("bigint").alias("user_id"), F.col("movie_id").cast("bigint").alias("movie_id"),
         F.col("rating").cast("double").alias("author_rating"))
-    rows = comments.join(current, ["user_id", "movie_id"], "left")
-    numbered = number_rows(rows, [F.col("created_at").desc(), F.col("comment_id").desc()], by=["movie_id"])
-    return numbered.select("comment_id", "movie_id", "position", "user_id", "username", "text",
+    numbered = running_total(comments, F.lit(1), [F.col("created_at").desc(), F.col("comment_id").desc()],
+                             by=["movie_id"], step=F.col("created_at").cast("date"), name="position", falling=True)
+    rows = numbered.join(current, ["user_id", "movie_id"], "left")
+    return rows.select("comment_id", "movie_id", F.col("position").cast("int").alias("position"), "user_id", "username", "text",
                            "created_at", "author_rating")
 
 

@@ -45,6 +45,7 @@ def test_rmse_beats_mean_and_counts_add_up(spark, data):
 
 def test_recommendations_follow_their_laws(spark, data):
     recs = model.recommend_all_users(spark, data)
+    assert recs.count() > 0
     prepared = model.prepared(spark, data)
     seen = recs.join(prepared.select(F.col("user_id").cast("bigint").alias("user_id"),
                                      F.col("movie_id").cast("bigint").alias("movie_id")),
@@ -64,6 +65,7 @@ def test_candidates_have_k_rows_per_user(spark, data):
     cand = model.recommend_candidates(spark, data)
     movies = model.fitted_model(spark, data, "all").itemFactors.count()
     k = min(recommend.CANDIDATES, movies)
+    assert cand.count() > 0
     assert cand.groupBy("user_id").count().filter(F.col("count") != k).count() == 0
     assert cand.filter(F.col("raw_score") < 0).count() == 0
 
@@ -105,6 +107,7 @@ def test_sweep_and_selection_agree(spark, tiny):
 
 def test_requested_users_get_unseen_recommendations(spark, tiny):
     recs = model.recommend_for_users(spark, tiny)
+    assert recs.count() > 0
     accounts = model.Tables(spark, tiny).accounts.select(F.col("user_id").cast("int").alias("user_id"))
     assert recs.join(accounts, "user_id", "left_anti").count() == 0
     prepared = model.prepared(spark, tiny)
@@ -112,34 +115,66 @@ def test_requested_users_get_unseen_recommendations(spark, tiny):
     assert recs.filter((F.col("predicted_rating") < 1) | (F.col("predicted_rating") > 5)).count() == 0
 
 
-def test_candidate_cut_breaks_ties_by_movie_id(spark):
-    from pyspark.ml.recommendation import ALS
-    # Made-up ratings where one user's vector ends up all zero, so every
-    # movie scores the same for that user and the cut is a pure tie.
-    rows = [(u, m, float(1 + (u * m) % 5)) for u in range(1, 6) for m in range(1, 9)]
-    rows += [(9, m, 1.0) for m in range(1, 9)]
-    df = spark.createDataFrame(rows, "user_id int, movie_id int, rating float")
-    m = ALS(rank=2, maxIter=5, regParam=0.1, seed=1, nonnegative=True, userCol="user_id",
-            itemCol="movie_id", ratingCol="rating").fit(df)
-    got = recommend.recommend_candidates(m, 3).collect()
-    by_user = {}
-    for r in got:
-        by_user.setdefault(r.user_id, []).append((r.candidate_rank, r.movie_id, r.raw_score))
-    items = {r.id: r.features for r in m.itemFactors.collect()}
-    for user, feats in ((r.id, r.features) for r in m.userFactors.collect()):
-        scores = sorted(((-sum(a * b for a, b in zip(feats, items[i])), i) for i in items))
-        want = [i for _, i in scores[:3]]
-        ranked = [mid for _, mid, _ in sorted(by_user[user])]
-        # Scores computed here in double precision may order near-equal
-        # float scores differently; compare sets where scores tie closely.
-        assert len(ranked) == 3
-        assert set(ranked) == set(want) or abs(scores[2][0] - scores[3][0]) < 1e-5
-
-
-def test_broadcast_scoring_matches_blocked_top_k(spark, tiny, monkeypatch):
-    m = model.fitted_model(spark, tiny, "all")
-    fast = {(r.user_id, r.candidate_rank): r.raw_score for r in recommend.recommend_candidates(m, 20).collect()}
-    monkeypatch.setattr(recommend, "MAX_BROADCAST_FACTORS", 0)
-    blocked = {(r.user_id, r.candidate_rank): r.raw_score for r in recommend.recommend_candidates(m, 20).collect()}
-    assert fast.keys() == blocked.keys()
-    assert max(abs(fast[key] - blocked[key]) for key in fast) < 1e-4
+class _Factors:
+    """A fitted model as candidates need it, with factors made up for the test."""
+
+    def __init__(self, spark, users, movies):
+        from pyspark.ml.recommendation import ALS
+        rows = spark.createDataFrame([(1, 1, 1.0)], "user_id int, movie_id int, rating float")
+        fitted = ALS(rank=2, maxIter=1, userCol="user_id", itemCol="movie_id").fit(rows)
+        frames = [spark.createDataFrame(list(side.items()), "id int, features array<float>")
+                  for side in (users, movies)]
+        # MLlib has no public way to build a model from given factors.
+        java = spark._jvm.org.apache.spark.ml.recommendation.ALSModel(
+            "made", 2, *[frame._jdf for frame in frames])
+        fitted._java_obj.copyValues(java, fitted._java_obj.extractParamMap())
+        self.model = type(fitted)(java)
+
+
+def _ranked(candidates) -> dict:
+    out = {}
+    for row in candidates.orderBy("user_id", "candidate_rank").collect():
+        out.setdefault(row.user_id, []).append((row.movie_id, row.raw_score))
+    return out
+
+
+def test_ties_at_the_cut_go_to_the_lowest_ids(spark):
+    # User 1 scores nothing, user 2 ties on equal vectors, user 3 has one
+    # movie above zero and user 4 has no tie.
+    users = {1: [0.0, 0.0], 2: [1.0, 0.0], 3: [0.0, 1.0], 4: [1.0, 2.0]}
+    movies = {m: [1.0, 0.0] for m in range(20, 40)} | {7: [2.0, 0.0], 50: [0.0, 3.0], 60: [0.5, 0.0]}
+    got = _ranked(recommend.recommend_candidates(_Factors(spark, users, movies).model, 3))
+    assert got[1] == [(7, 0.0), (20, 0.0), (21, 0.0)]
+    assert got[2] == [(7, 2.0), (20, 1.0), (21, 1.0)]
+    assert got[3] == [(50, 3.0), (7, 0.0), (20, 0.0)]
+    assert got[4] == [(50, 6.0), (7, 2.0), (20, 1.0)]
+
+
+def test_candidates_match_a_plain_calculation(spark, tiny):
+    import numpy as np
+    fitted = model.fitted_model(spark, tiny, "all")
+    items = {r.id: np.array(r.features) for r in fitted.itemFactors.collect()}
+    got = _ranked(recommend.recommend_candidates(fitted, 20))
+    users = fitted.userFactors.collect()
+    assert users and got.keys() == {r.id for r in users}
+    for user in users[:50]:
+        want = sorted((float(np.dot(user.features, vector)) for vector in items.values()), reverse=True)[:20]
+        assert [score for _, score in got[user.id]] == pytest.approx(want, abs=1e-4)
+        assert [score for _, score in got[user.id]] == pytest.approx(
+            [float(np.dot(user.features, items[movie])) for movie, _ in got[user.id]], abs=1e-4)
+
+
+def test_evaluation_of_fixed_scores(spark):
+    # Made-up ratings; the last pair has no prediction.
+    test = spark.createDataFrame([(1, 1, 4.0), (1, 2, 2.0), (2, 1, 5.0)], "user_id int, movie_id int, rating float")
+    scores = spark.createDataFrame([(1, 1, 3.0), (1, 2, 2.0)], "user_id int, movie_id int, prediction float")
+    got = recommend.evaluate_predictions(test, scores, 3.0).first()
+    assert (got.test_rows, got.evaluated, got.cold_start_dropped) == (3, 2, 1)
+    assert got.rmse == pytest.approx(0.5 ** 0.5) and got.baseline_rmse == pytest.approx(1.0)
+
+
+def test_candidates_keep_wide_catalog_ids(spark, tiny, monkeypatch):
+    movies = model.Tables(spark, tiny).movies
+    wide = movies.limit(1).withColumn("movie_id", F.lit(2 ** 40))
+    monkeypatch.setattr(model.Tables, "movies", property(lambda tables: movies.union(wide)), raising=False)
+    assert model.recommend_candidates(spark, tiny).where("title is not null").count() > 0

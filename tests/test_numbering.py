@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.numbering import number_rows
+from reelrank.operators.numbering import number_rows, running_total
 
 
 def test_matches_row_number_with_hot_and_null_groups(spark):
@@ -44,3 +44,15 @@ def test_identical_copies_in_one_group(spark):
     assert tuple(hot.first()) == (1, 30000, 30000)
     want = df.withColumn("p", F.row_number().over(Window.partitionBy("k").orderBy("v")))
     assert got.filter(F.col("k") != 1).join(want, ["k", "v"]).filter(F.col("position") != F.col("p")).count() == 0
+
+
+def test_running_positions_match_row_number(spark):
+    df = spark.range(0, 20000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") % 3 == 1, F.col("id") % 97).alias("k"),
+        F.when(F.col("id") != 8, F.col("id") * 7919 % 20011).alias("v"))
+    got = running_total(df, F.lit(1), [F.col("v").desc()], by=["k"], step=F.floor(F.col("v") / 500),
+                        name="position", falling=True)
+    want = df.withColumn("p", F.row_number().over(Window.partitionBy("k").orderBy(F.col("v").desc())))
+    joined = got.join(want, [got.k.eqNullSafe(want.k), got.v.eqNullSafe(want.v)])
+    assert joined.count() == df.count()
+    assert joined.filter(F.col("position") != F.col("p")).count() == 0

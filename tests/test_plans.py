@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from reelrank.operators.catalog import search_movies
 from reelrank.plans import catalog, merges, quality, reports, views
+from reelrank.sources.tables import Tables
 
 PLANNED = [
     reports.top_rated_movies, reports.most_rated_movies, reports.trending_movies, reports.most_active_users,
@@ -50,3 +52,24 @@ def test_filters_reach_the_scan(spark, tiny):
 def test_top_n_limits_each_group_before_the_shuffle(spark, tiny):
     plan = plan_of(views.top_n_per_user(spark, tiny))
     assert "WindowGroupLimit" in plan
+
+
+def test_one_catalog_scan_for_any_number_of_searches(spark, tiny):
+    tables = Tables(spark, tiny)
+    searches = [(n, f"word {n}", "", 1990 + n) for n in range(20)]
+    plan = plan_of(search_movies(tables.movies, tables.ratings, searches))
+    assert sum("FileScan" in line and "movies.parquet" in line for line in plan.splitlines()) == 1
+    assert search_movies(tables.movies, tables.ratings, []).count() == 0
+
+
+@pytest.mark.parametrize("view, key", [
+    (views.user_favorites, "user_id"), (views.watchlist_view, "user_id"), (views.comments_with_rating, "movie_id")])
+def test_page_views_run_nothing_early_and_pass_filters_on(spark, tiny, view, key):
+    status = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(view.__name__, "building a view")
+    page = view(spark, tiny).where(f"{key} = 7")
+    assert not status.getJobIdsForGroup(view.__name__)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)  # shows all pushed filters
+    plan = plan_of(page)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert f"EqualTo({key},7)" in plan
