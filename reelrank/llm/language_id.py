@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.batches import stored
-from reelrank.llm.text_cnn import TextCnn, joined, softmax
+from reelrank.llm.text_cnn import TextCnn, softmax
 from reelrank.llm.words import utf8
 
 WINDOW_BYTES = 256
@@ -61,7 +61,7 @@ def train(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, TextCnn(256, [len(languages)]).fit(segments, labels, epochs=epochs))
 
 
-def predict(texts: list[bytes], model: LanguageModel, tables: dict[int, np.ndarray]) -> np.ndarray:
+def predict(texts: list[bytes], model: LanguageModel) -> np.ndarray:
     """The mean class shares of each text over all its windows."""
     windows, owners = [], []
     for owner, text in enumerate(texts):
@@ -74,7 +74,7 @@ def predict(texts: list[bytes], model: LanguageModel, tables: dict[int, np.ndarr
     ends = np.flatnonzero(np.diff(np.cumsum(lengths) // BATCH_BYTES, prepend=0))
     for start, end in zip([0, *ends], [*ends, len(windows)]):
         if end > start:
-            scores, = model.network.scores(*joined(windows[start:end], model.network.gap), tables)
+            scores, = model.network.scores(windows[start:end])
             np.add.at(found, owners[start:end], softmax(scores) * lengths[start:end, None])
     return found / np.maximum(found.sum(1, keepdims=True), 1e-30)
 
@@ -85,13 +85,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        tables = model.network.tables() if model.languages else {}
         for batch in batches:
             texts = utf8(batch.column("text"))
             readable = np.array([any(map(str.isalpha, text.decode("utf-8", "replace"))) for text in texts], bool)
             names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             if model.languages and len(texts):
-                shares = predict(texts, model, tables)
+                shares = predict(texts, model)
                 best = shares.argmax(1)
                 names = [model.languages[k] if ok else UNKNOWN for k, ok in zip(best, readable)]
                 scores = np.where(readable, shares.max(1), 0.0)

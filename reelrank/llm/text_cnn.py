@@ -5,9 +5,6 @@ such as a word and its stem, whose embeddings add up.  Segments are arrays
 with a row for each of these ids.  Filters of several widths slide over them; the largest response of each filter over a segment feeds
 one or more softmax heads.  Training uses Adam with hand-written gradients,
 which flow only through the positions that gave the largest responses.
-
-To apply a model, embedding and filter are multiplied once for each token
-id, so a convolution is a sum of table rows.
 """
 
 from __future__ import annotations
@@ -16,6 +13,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
+BLOCK = 2048  # places that meet the filters at once; their responses stay in a core's cache
+
 
 def joined(segments: list[np.ndarray], gap: int) -> tuple[np.ndarray, np.ndarray]:
     """All segments in one array, each followed by gap padding tokens (0).
@@ -116,20 +115,26 @@ class TextCnn:
                     np.add.at(found["embedding"], row, part[:, :, None] * kernel[k].T)
         return found
 
-    def tables(self) -> dict[int, np.ndarray]:
-        """For each width and place in the filter, the response of every token id."""
-        return {width: np.stack([self.weights["embedding"] @ self.weights[f"filter{width}"][k] for k in range(width)])
-                for width in self.widths}
+    def scores(self, segments: list[np.ndarray]) -> list[np.ndarray]:
+        """Unnormalised scores of each head for the segments.
 
-    def scores(self, tokens: np.ndarray, bounds: np.ndarray, tables: dict[int, np.ndarray]) -> list[np.ndarray]:
-        """Unnormalised scores of each head for the joined segments."""
-        pooled = []
-        for width, table in tables.items():
-            length = tokens.shape[1] - width + 1
-            response = np.zeros((length, self.filters), np.float32)
-            for ids in tokens:
-                for k in range(width):
-                    response += table[k].take(ids[k:k + length], 0)
-            pooled.append(np.maximum.reduceat(response, bounds)[::2])
-        features = np.maximum(np.concatenate(pooled, 1) + self.weights["bias"], 0)
+        Every place of a segment meets all filters in one matrix product; narrow
+        filters are filled up with zeros.  Long segments go through in blocks.
+        """
+        span, embedding = max(self.widths), self.weights["embedding"]
+        filters = np.concatenate([np.pad(self.weights[f"filter{width}"], ((0, span - width), (0, 0), (0, 0)))
+                                  for width in self.widths], axis=2).reshape(span * self.size, -1)
+        tokens, bounds = joined(segments, self.gap)
+        embedded = embedding.take(tokens[0], 0)
+        for others in tokens[1:]:
+            embedded += embedding.take(others, 0)
+        step, item = embedded.strides
+        places = np.lib.stride_tricks.as_strided(
+            embedded, (len(embedded) - span + 1, span * self.size), (step, item), writeable=False)
+        pooled = np.full((len(segments), filters.shape[1]), -np.inf, np.float32)
+        for best, start, end in zip(pooled, bounds[::2], bounds[1::2]):
+            for at in range(start, end, BLOCK):
+                responses = np.ascontiguousarray(places[at:min(at + BLOCK, end)]) @ filters
+                np.maximum(best, responses.max(0), out=best)
+        features = np.maximum(pooled + self.weights["bias"], 0)
         return np.split(features @ self.weights["output"] + self.weights["base"], np.cumsum(self.heads)[:-1], axis=1)

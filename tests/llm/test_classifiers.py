@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from reelrank.llm import language_id, toxicity
-from reelrank.llm.text_cnn import TextCnn, joined
+from reelrank.llm.text_cnn import TextCnn
 from tests.llm.samples import prose
 
 LANGUAGES = {"aa": "the stone of river and", "bb": "der stein vom fluß und", "cc": "река камень и вода"}
@@ -21,7 +21,7 @@ def test_scores_match_a_plain_convolution():
     network = TextCnn(50, [2, 3], widths=(2, 4), filters=3, size=5)
     draw = np.random.default_rng(1)
     segments = [draw.integers(1, 50, (2, n)) for n in (1, 9, 30)]
-    found = np.concatenate(network.scores(*joined(segments, network.gap), network.tables()), axis=1)
+    found = np.concatenate(network.scores(segments), axis=1)
     w = network.weights
     for segment, scores in zip(segments, found):
         padded = np.concatenate([segment, np.zeros((2, 4), int)], 1)
@@ -40,7 +40,7 @@ def test_gradients_match_differences():
     segments, labels = [np.arange(1, 9)[None], np.arange(9, 19)[None]], np.array([[0], [1]])
 
     def loss() -> float:
-        scores, = network.scores(*joined(segments, network.gap), network.tables())
+        scores, = network.scores(segments)
         return float(np.mean(np.log(np.exp(scores).sum(1)) - scores[[0, 1], labels[:, 0]]))
 
     found = network._gradients(segments, labels)
