@@ -11,6 +11,10 @@ A page that marks its article (<article>, <main> or an equivalent role) has
 its surge and dive looked for inside the mark.  There every line that is
 not boilerplate belongs to the text, so the threshold is any text at all.
 
+Class, id and role values name boilerplate only as whole words of the value.
+They are hints: an element that holds the marked article or most of the
+text stays, whatever it is called.
+
 Defined results: null or empty html gives an empty text; unclosed elements
 end with their parent; broken markup is read as text.
 """
@@ -28,7 +32,7 @@ from pyspark.sql import DataFrame
 
 # A tag, a comment or a declaration; quoted attribute values may hold ">".
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S)
-ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 # Elements whose content is no text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "object", "svg", "math", "canvas"}
@@ -43,43 +47,83 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 # Elements that an opening tag of the same kind ends, and the element that holds them together.
 SIBLINGS = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th",
             "option": "option"}
-# Words of class, id and role values that name boilerplate.
-BOILERPLATE_NAMES = set("""
-    ad ads advert advertisement adverts advertising banner sponsor sponsored promo promotion popup modal overlay
-    nav navbar navigation menu breadcrumb breadcrumbs pagination pager sidebar aside complementary contentinfo
-    header masthead footer cookie cookies consent gdpr notice notification alert newsletter subscribe subscription
-    signup login search share sharing social related recommended comment comments disqus replies respond reply
-    form toolbar widget""".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Class, id and role values that name texts of others beside the article; these may be marked as articles themselves.
+OTHER_TEXTS = set("""
+    ad ads advert advertisement adverts advertising ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper adsbygoogle
+    sponsor sponsored sponsored-content promo promotion related related-articles related-content related-links
+    related-posts related-stories recommended recommended-articles recommended-posts comment comments comment-form
+    comment-list comment-section comments-area comments-list comments-section disqus disqus-thread replies respond
+    reply""".split())
+# All values that name boilerplate.
+BOILERPLATE_NAMES = OTHER_TEXTS | set("""
+    banner popup modal overlay nav navbar navigation nav-bar nav-links nav-menu main-nav main-menu main-navigation
+    site-nav site-navigation top-nav menu breadcrumb breadcrumbs pagination pager sidebar side-bar left-sidebar
+    right-sidebar sidebar-left sidebar-right aside complementary contentinfo header page-header site-header masthead
+    footer page-footer site-footer cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice consent
+    consent-banner gdpr notice notification alert newsletter newsletter-form newsletter-signup subscribe subscription
+    signup signup-form login login-form search search-bar search-box search-form share share-bar share-buttons
+    share-links sharing social social-icons social-links social-media social-share form toolbar widget
+    widget-area""".split())
 ARTICLE_ROLES = {"article", "main"}
+MAIN_ROLE = re.compile(r"""(?i)\brole\s*=\s*["']?\s*main\b""")
 
 WINDOW_LINES = 3    # lines summed around each line
 SURGE_SHARE = 0.25  # of the page's largest sum
 RESULT = "page_id long, url string, text string"
 
 
-def _marks(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element is boilerplate, and whether it marks the article."""
-    names, role = set(), ""
-    if "=" in attributes:
-        for name, *values in ATTRIBUTE.findall(attributes):
-            value = "".join(values).lower()
-            if name.lower() in ("class", "id", "role"):
-                names.update(re.split(r"[^a-z]+", value))
-            if name.lower() == "role":
-                role = value
-        if re.search(r"(?i)(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*.?true", attributes):
-            return True, False
-    article = tag in ARTICLE_ROLES or role in ARTICLE_ROLES
-    return tag in BOILERPLATE or not article and tag != "body" and bool(names & BOILERPLATE_NAMES), article
+def _marks(tag: str, attributes: str) -> tuple[bool, set[str], bool]:
+    """Whether an element is boilerplate, the names that call it so, and whether it marks the article."""
+    values: dict[str, str] = {}
+    if attributes and not attributes.isspace():
+        for name, *value in ATTRIBUTE.findall(attributes):
+            values.setdefault(name.lower(), "".join(value).lower())
+        if ("hidden" in values or values.get("aria-hidden", "").strip() == "true"
+                or re.search(r"display\s*:\s*none", values.get("style", ""))):
+            return True, set(), False
+    article = tag in ARTICLE_ROLES or values.get("role", "").strip() in ARTICLE_ROLES
+    if tag in BOILERPLATE or article or tag == "body":
+        return tag in BOILERPLATE, set(), article
+    # Ids of headings are made from their words.
+    named = " ".join(values.get(name, "") for name in ("class", "role", "id") if name != "id" or tag not in HEADINGS)
+    words = {word.strip("-0123456789") for word in named.replace("_", "-").split()}
+    return False, words & BOILERPLATE_NAMES, False
+
+
+class _Holders:
+    """Elements of one kind on a page, each with the one around it and the text that it holds."""
+
+    def __init__(self) -> None:
+        self.around: list[int] = []
+
+    def add(self, around: int) -> int:
+        self.around.append(around)
+        return len(self.around) - 1
+
+    def sizes(self, owners: list[int], lengths: list[int]) -> list[int]:
+        """Text of each element, from the innermost element and the length of every line."""
+        sizes = [0] * len(self.around)
+        for owner, length in zip(owners, lengths):
+            if owner >= 0:
+                sizes[owner] += length
+        for at in range(len(sizes) - 1, -1, -1):
+            if self.around[at] >= 0:
+                sizes[self.around[at]] += sizes[at]
+        return sizes
 
 
 def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The lines of a page, which of them are boilerplate, and which a marked article holds."""
-    lines, boilerplate, marked = [], [], []
-    stack: list[tuple[str, bool, bool]] = []  # open elements: name, in boilerplate, in a marked article
+    lines, boilerplate, in_named, in_article = [], [], [], []
+    named, articles = _Holders(), _Holders()
+    others: list[bool] = []  # for each named element, whether it holds texts of others
+    places: list[tuple[str, int]] = []  # for each article, its kind and the named element around it
+    nowhere = (False, -1, -1)
+    stack: list[tuple[str, bool, int, int]] = []  # open elements: name, in boilerplate, named element, article
     still_open: Counter[str] = Counter()
     parts: list[str] = []
-    state = (False, False)
+    state = nowhere
     at = 0
 
     def end_line() -> None:
@@ -88,7 +132,8 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
         if text:
             lines.append(text)
             boilerplate.append(state[0])
-            marked.append(state[1])
+            in_named.append(state[1])
+            in_article.append(state[2])
 
     while found := MARKUP.search(page, at):
         parts.append(page[at:found.start()])
@@ -113,18 +158,42 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
             ends = SIBLINGS.get(tag, "").split()
             while stack and (stack[-1][0] in ends or ends and stack[-1][0] in INLINE):
                 still_open[stack.pop()[0]] -= 1
-            above = stack[-1][1:] if stack else (False, False)
-            is_boilerplate, is_article = _marks(tag, attributes)
+            hidden, name, article = stack[-1][1:] if stack else nowhere
+            is_boilerplate, names, is_article = _marks(tag, attributes)
+            if names:
+                others.append(bool(names & OTHER_TEXTS) or name >= 0 and others[name])
+                name = named.add(name)
+            if is_article:
+                places.append(("main" if tag == "main" or MAIN_ROLE.search(attributes) else "article", name))
+                article = articles.add(article)
             still_open[tag] += 1
-            stack.append((tag, above[0] or is_boilerplate, above[1] or is_article))
-        state = stack[-1][1:] if stack else (False, False)
+            stack.append((tag, hidden or is_boilerplate, name, article))
+        state = stack[-1][1:] if stack else nowhere
         if state != inherited and parts:
             state, after = inherited, state
             end_line()
             state = after
     parts.append(page[at:])
     end_line()
-    return lines, np.array(boilerplate, bool), np.array(marked, bool)
+
+    lengths = [0 if left_out else len(line) for line, left_out in zip(lines, boilerplate)]
+    sizes = articles.sizes(in_article, lengths)
+    filled = [k for k, size in enumerate(sizes) if size]
+    own = [k for k in filled if places[k][1] < 0 or not others[places[k][1]]]
+    stays = [False] * len(others)
+    for kind in ("main", "article"):
+        if same := [k for k in own or filled if places[k][0] == kind]:
+            holder = places[max(same, key=sizes.__getitem__)][1]
+            while holder >= 0:
+                stays[holder], holder = True, named.around[holder]
+    if filled:
+        lengths = [length if k >= 0 else 0 for length, k in zip(lengths, in_article)]
+    removed, total = [], sum(lengths)
+    for k, size in enumerate(named.sizes(in_named, lengths)):
+        most = 2 * size > total and not (own and others[k])
+        removed.append(not (stays[k] or most) or named.around[k] >= 0 and removed[named.around[k]])
+    boilerplate = [left_out or k >= 0 and removed[k] for left_out, k in zip(boilerplate, in_named)]
+    return lines, np.array(boilerplate, bool), np.array(in_article, int) >= 0
 
 
 def main_text(page: str | None) -> str:

@@ -51,6 +51,21 @@ def test_odd_pages(source, text):
     assert main_text(source) == text
 
 
+@pytest.mark.parametrize("source, text", [
+    ('<article><section id="related-work"><h2 id="social-history">a</h2><p>b</p></section></article>', "a\nb"),
+    ('<article><h2 id="comments">a</h2><p class="comments">b</p><p>long c</p></article>', "a\nlong c"),
+    ('<div class="layout has-sidebar"><article>a</article></div>', "a"),
+    ('<div class="widget"><article>a</article><p class="ad">b</p></div>', "a"),
+    ('<main><div class="widget"><article>a</article></div><p>longer text</p></main>', "a\nlonger text"),
+    ('<main>a<div id="comments"><article>longer comment</article></div></main>', "a"),
+    ('<div class="widget"><p>most of the text</p></div><p>rest</p>', "most of the text\nrest"),
+    ('<p><a title="The hidden cost">a</a> <i title=hidden>b</i> <b data-x="display:none">c</b></p>', "a b c"),
+    ('<p>a</p><p hidden>b</p><p hidden="">c</p><p style="display: none">d</p><p aria-hidden=true>e</p>', "a"),
+])
+def test_names_are_only_hints(source, text):
+    assert main_text(source) == text
+
+
 def test_broken_long_pages_take_linear_time():
     began = time.perf_counter()
     for source in ("<b>x" * 100_000 + "</i>" * 100_000, "<a " * 200_000, "<" * 300_000):
