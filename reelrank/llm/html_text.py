@@ -3,13 +3,15 @@
 The markup is stripped in one pass, which cuts a page into lines, one for
 each block element.  Lines inside menus, headers, footers, sidebars, forms,
 scripts, styles, adverts, notices and reader comments count as length zero.
-Text lengths are summed over sliding windows of lines; the main text starts
-where the sum surges above a share of the page's peak and ends where it
-dives to nothing.  Everything between the two is kept.
+Text lengths are summed over sliding windows of lines; the core of the main
+text starts where the sum surges above a share of the page's median and ends
+where it last dives below it.  Text next to the core belongs to it, also
+beyond a short gap of boilerplate.  Lines that are nothing but links make no
+core, and a long run of them is a menu, which ends the text.
 
-A page that marks its article (<article>, <main> or an equivalent role) has
-its surge and dive looked for inside the mark.  There every line that is
-not boilerplate belongs to the text, so the threshold is any text at all.
+A page that marks its article (<article>, <main> or an equivalent role) needs
+no such search: every line inside the mark that is not boilerplate belongs to
+the text.
 
 Class, id and role values name boilerplate only as whole words of the value.
 They are hints: an element that holds the marked article or most of the
@@ -34,6 +36,8 @@ from pyspark.sql import DataFrame
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
+WORD = re.compile(r"\w")
+
 # Elements whose content is no text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "object", "svg", "math", "canvas"}
 # Elements that hold boilerplate.
@@ -69,7 +73,9 @@ ARTICLE_ROLES = {"article", "main"}
 MAIN_ROLE = re.compile(r"""(?i)\brole\s*=\s*["']?\s*main\b""")
 
 WINDOW_LINES = 3    # lines summed around each line
-SURGE_SHARE = 0.25  # of the page's largest sum
+SURGE_SHARE = 0.25  # of the page's median sum
+GAP_LINES = 10      # boilerplate or links that text may go on after
+LINK_LINES = 3      # lines of links at either end that still belong to the text
 RESULT = "page_id long, url string, text string"
 
 
@@ -113,9 +119,9 @@ class _Holders:
         return sizes
 
 
-def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The lines of a page, which of them are boilerplate, and which a marked article holds."""
-    lines, boilerplate, in_named, in_article = [], [], [], []
+def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """The lines of a page, which are boilerplate, which a marked article holds, and which are only links."""
+    lines, boilerplate, in_named, in_article, links = [], [], [], [], []
     named, articles = _Holders(), _Holders()
     others: list[bool] = []  # for each named element, whether it holds texts of others
     places: list[tuple[str, int]] = []  # for each article, its kind and the named element around it
@@ -123,10 +129,17 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
     stack: list[tuple[str, bool, int, int]] = []  # open elements: name, in boilerplate, named element, article
     still_open: Counter[str] = Counter()
     parts: list[str] = []
+    unlinked = False  # whether the line has words outside links
     state = nowhere
     at = 0
 
+    def add(part: str) -> None:
+        nonlocal unlinked
+        parts.append(part)
+        unlinked = unlinked or not still_open["a"] and WORD.search(part) is not None
+
     def end_line() -> None:
+        nonlocal unlinked
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
@@ -134,9 +147,11 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
             boilerplate.append(state[0])
             in_named.append(state[1])
             in_article.append(state[2])
+            links.append(not unlinked)
+        unlinked = False
 
     while found := MARKUP.search(page, at):
-        parts.append(page[at:found.start()])
+        add(page[at:found.start()])
         at = found.end()
         closing, tag, attributes = found.groups()
         if tag is None:
@@ -173,7 +188,7 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
             state, after = inherited, state
             end_line()
             state = after
-    parts.append(page[at:])
+    add(page[at:])
     end_line()
 
     lengths = [0 if left_out else len(line) for line, left_out in zip(lines, boilerplate)]
@@ -193,23 +208,34 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
         most = 2 * size > total and not (own and others[k])
         removed.append(not (stays[k] or most) or named.around[k] >= 0 and removed[named.around[k]])
     boilerplate = [left_out or k >= 0 and removed[k] for left_out, k in zip(boilerplate, in_named)]
-    return lines, np.array(boilerplate, bool), np.array(in_article, int) >= 0
+    return lines, np.array(boilerplate, bool), np.array(in_article, int) >= 0, np.array(links, bool)
+
+
+def _reach(text: np.ndarray, lengths: np.ndarray, last: int) -> int:
+    """The last line of the main text, looking on from the last line of its core."""
+    for at in np.flatnonzero(text[last + 1:]) + last + 1:
+        if at - last - 1 > GAP_LINES:
+            break
+        last = int(at)
+    end = last + 1
+    while end < len(lengths) and lengths[end]:
+        end += 1
+    return end - 1 if end - 1 - last <= LINK_LINES else last
 
 
 def main_text(page: str | None) -> str:
-    """The lines between the surge and the dive of text, joined by newlines."""
-    lines, boilerplate, marked = page_lines(page or "")
+    """The lines of the main text, joined by newlines."""
+    lines, boilerplate, marked, links = page_lines(page or "")
     lengths = np.where(boilerplate, 0, [len(line) for line in lines]) if lines else np.empty(0, int)
-    in_article = (lengths * marked).sum() > 0
-    if in_article:
+    start, end = 0, len(lines)
+    if (lengths * marked).any():
         lengths = lengths * marked
-    if not lengths.any():
-        return ""
-    sums = np.convolve(lengths, np.ones(WINDOW_LINES, int))[WINDOW_LINES // 2:][:len(lengths)]
-    surges = np.flatnonzero(sums >= (1 if in_article else SURGE_SHARE * sums.max()))
-    start, end = surges[0], surges[-1] + 1
-    while end < len(sums) and sums[end] > 0:  # the dive: no text in the window any more
-        end += 1
+    elif (lengths * ~links).any():
+        texts = lengths * ~links
+        sums = np.convolve(texts, np.ones(WINDOW_LINES, int))[WINDOW_LINES // 2:][:len(texts)]
+        core = np.flatnonzero((sums >= SURGE_SHARE * np.median(sums[texts > 0])) & (texts > 0))
+        start = len(lines) - 1 - _reach(texts[::-1], lengths[::-1], len(lines) - 1 - int(core[0]))
+        end = _reach(texts, lengths, int(core[-1])) + 1
     return "\n".join(line for line, length in zip(lines[start:end], lengths[start:end]) if length)
 
 

@@ -42,6 +42,15 @@ def test_unmarked_text_lies_between_surge_and_dive():
     assert main_text(source).endswith("\n".join(long))
 
 
+def test_a_long_paragraph_leaves_short_ones_in():
+    blocks = ["x" * size for size in (40, 200, 250, 180, 3000, 220, 190)]
+    shares = "<div class=share>Share</div>" * 3
+    menu = "".join(f"<div><a href=/{k}>Topic {k}</a></div>" for k in range(20))
+    source = "".join(f"<p>{block}</p>" for block in blocks[:-1]) + f"{shares}<p>{blocks[-1]}</p>"
+    assert main_text(source) == main_text(menu + source + menu) == "\n".join(blocks)
+    assert main_text(source + "<p><a>Read on</a></p>") == "\n".join([*blocks, "Read on"])
+
+
 @pytest.mark.parametrize("source, text", [
     (None, ""), ("", ""), ("<p></p>", ""), ("plain  words", "plain words"), ("<nav>only</nav>", ""),
     ("<p>a<p>b &amp; c &#233;<br/>d</article></div>", "a\nb & c é\nd"), ("<p>1 < 2 <b", "1 < 2 <b"),
