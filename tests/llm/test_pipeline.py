@@ -41,3 +41,27 @@ def test_notices_with_small_changes(spark):
     for k, (name, text) in enumerate(TEMPLATES):
         assert found[k] == [(name, 1.0, text.upper().replace(" ", "  "))]
     assert found[100][0][0] == "MIT" and 0.9 < found[100][0][1] < 1 and len(found[104]) == 3
+
+
+def test_licenses_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as "
+           "published by the Free Software Foundation; either version {} of the License, or (at your option) any later "
+           "version.")
+    bsd = dict(TEMPLATES)["BSD-3-Clause"].replace("the copyright holder nor", "Some Company nor")
+    texts = [
+        (gnu.format("General Public License", 2), ["GPL-2.0-or-later"]),
+        (gnu.format("General Public License", 3), ["GPL-3.0-or-later"]),
+        (gnu.format("Affero General Public License", 3), ["AGPL-3.0-or-later"]),
+        (gnu.format("Lesser General Public License", "2.1"), ["LGPL-2.1-or-later"]),
+        ("Licensed under CC BY-ND 4.0", ["CC-BY-ND-4.0"]), ("Licensed under CC BY 3.0", ["CC-BY-3.0"]),
+        ("Licensed under the MIT License", ["MIT"]), ("It is under the MIT licence.", ["MIT"]),
+        ("Licensed under the GPLv2+", ["GPL-2.0-or-later"]), ("SPDX-License-Identifier: MPL-2.0", ["MPL-2.0"]),
+        ("Licensed under either MIT or Apache-2.0", ["MIT", "Apache-2.0"]), (bsd, ["BSD-3-Clause"]),
+        ("She studied under MIT professors", []), ("Released under the Mill License", []),
+    ]
+    docs = spark.createDataFrame([(k, f"{prose(k, 9)}\n{text}\n{prose(k, 9)}") for k, (text, _) in enumerate(texts)],
+                                 "doc_id long, text string")
+    found = [[] for _ in texts]
+    for row in find_notices(docs).orderBy("doc_id", "start").collect():
+        found[row.doc_id].append(row.license)
+    assert found == [names for _, names in texts]
