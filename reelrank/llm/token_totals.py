@@ -34,8 +34,9 @@ COMMITS = "batch_id string, folder string, replaces array<string>"
 TEXTS_AT_ONCE = 256
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """doc_id and the number of tokens of each text; null counts as empty."""
+def count_tokens(docs: DataFrame, tokenizer_path: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, source, lang, the columns to keep and the number of tokens of each text; null counts as empty."""
+    names = ["doc_id", "source", "lang", *keep]
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,12 +46,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 batch = whole.slice(at, TEXTS_AT_ONCE)
                 counts = [len(ids) // 4 for ids in words.encode(utf8(batch.column("text")))]
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(name) for name in ("doc_id", "source", "lang")), pa.array(counts, pa.int64())],
-                    ["doc_id", "source", "lang", "tokens"])
+                    [*(batch.column(name) for name in names), pa.array(counts, pa.int64())], [*names, "tokens"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text", "cast(source as string) source",
-                           "cast(lang as string) lang").mapInArrow(
-        counted, "doc_id long, source string, lang string, tokens long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string"),
+                       *keep, *(["text"] if "text" not in keep else []))
+    return rows.mapInArrow(counted, rows.select(names).schema.add("tokens", "long"))
 
 
 class TokenTotals:
