@@ -4,9 +4,8 @@ Each stage takes what the one before it kept.  All but the last return rows
 of the documents table; the last returns packed pieces with their token ids.
 Stages are written to the shared folder, so each starts from a plain table.
 
-Rows that share a doc_id are one document to the filters: they stay as long
-as one of them does.  Rows without a doc_id are treated alike.  Exact
-deduplication also drops repeated rows.
+Filters judge every row by its own text, whatever its doc_id: rows that
+repeat one, or have none, stay or go each for itself.
 """
 
 from __future__ import annotations
@@ -24,37 +23,62 @@ LEAST_LANGUAGE_SHARE = 0.4  # below this no language accounts for the text
 BLANKS = " \t\n\v\f\r"
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The documents whose doc_id is (left_semi) or isn't (left_anti) among ids; nulls are equal."""
-    ids = ids.select(F.col("doc_id").alias("other_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["other_id"]), how)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Stored documents with a row_id: the number of their file and their place in it, the same at every reading."""
+    path = F.col("_metadata.file_path")
+    files = sorted(row.file for row in docs.select(path.alias("file")).distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "file_number long, file string")
+    return (docs.withColumns({"file": path, "place": F.col("_metadata.row_index")})
+            .join(F.broadcast(numbers), "file")
+            .select(*docs.columns, (F.shiftleft("file_number", 40) + F.col("place")).alias("row_id")))
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """Texts under their row ids, for operators that name documents by doc_id."""
+    return rows.select(F.col("row_id").alias("doc_id"), "text")
+
+
+def _with_rows(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """The documents whose row_id is (left_semi) or isn't (left_anti) among those found."""
+    return rows.join(found.select("row_id"), "row_id", how).drop("row_id")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters go."""
-    found = language_id.identify(docs, language_id.train(docs))
-    return _with_ids(docs, found.where(
+    rows = _numbered(docs)
+    found = language_id.identify(_texts(rows), language_id.train(docs)).withColumnRenamed("doc_id", "row_id")
+    return _with_rows(rows, found.where(
         (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SHARE)), "left_semi")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
+    rows = _numbered(docs)
     kept = exact_dedup.find_equal_texts(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
     digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), BLANKS, ""), 256)
-    marked = docs.withColumn("kept_digest", digest)
-    same = (marked["kept_digest"] == kept["text_sha256"]) & marked["doc_id"].eqNullSafe(kept["kept_id"])
-    return (marked.join(kept, same, "left_semi").dropDuplicates(["kept_digest"]).drop("kept_digest"))
+    marked = rows.select("row_id", "doc_id", digest.alias("digest"), F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"))
+    same = (marked["digest"] == kept["text_sha256"]) & marked["doc_id"].eqNullSafe(kept["kept_id"])
+    # Rows that share the kept doc_id may share its text too; the longest is the one that was kept.
+    found = marked.join(kept, same, "left_semi").groupBy("digest").agg(
+        F.max_by("row_id", F.struct("n_chars", -F.col("row_id"))).alias("row_id"))
+    return _with_rows(rows, found, "left_semi")
 
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of similar ones: that with the smallest doc_id."""
-    found = similar_texts.similar_texts(docs, threshold=0.8)
-    return _with_ids(docs, found.where(F.col("doc_id").eqNullSafe(F.col("class_id"))), "left_semi")
+    rows = _numbered(docs)
+    classes = similar_texts.similar_texts(_texts(rows), threshold=0.8).select(F.col("doc_id").alias("row_id"), "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
+    found = classes.join(rows.select("row_id", "doc_id"), "row_id").groupBy("class_id").agg(
+        F.min_by("row_id", order).alias("row_id"))
+    return _with_rows(rows, found, "left_semi")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no benchmark passage."""
-    return _with_ids(docs, decontaminate.find_passages(docs, read(spark, sf_dir, "benchmark")), "left_anti")
+    rows = _numbered(docs)
+    found = decontaminate.find_passages(_texts(rows), read(spark, sf_dir, "benchmark"))
+    return _with_rows(rows, found.withColumnRenamed("doc_id", "row_id"), "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

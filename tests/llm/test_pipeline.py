@@ -28,6 +28,31 @@ def test_stages_keep_one_clean_copy(spark, tmp_path):
     assert 960 in similar and set(similar) - set(clean) == {960} and set(packed) == set(clean)
 
 
+def test_rows_with_the_same_or_no_id_are_judged_alone(spark, tmp_path):
+    leak = prose(800, 40)
+    texts = {"clean": prose(810, 60), "leaking": prose(811, 30) + leak, "copy": prose(810, 60) + "more", "letterless": "12 ."}
+    rows = [(doc_id, f"{text} {prose(820 + k, 30)}" if name == "other" else text, "aa", name)
+            for k, doc_id in enumerate([7, None]) for name, text in [*texts.items(), ("other", prose(830 + k, 60))]]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(3).write.parquet(
+        f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+
+    def kept(stage):
+        found = stage(spark, docs, str(tmp_path)).select("doc_id", "source").collect()
+        return sorted(map(tuple, found), key=repr)
+
+    def both(*names):
+        return sorted([(doc_id, name) for doc_id in (7, None) for name in names], key=repr)
+
+    assert kept(corpus_pipeline.known_language) == both("clean", "leaking", "copy", "other")
+    assert kept(corpus_pipeline.without_benchmarks) == both("clean", "copy", "letterless", "other")
+    assert kept(corpus_pipeline.distinct_texts) == sorted(
+        [(7, name) for name in [*texts, "other"]] + [(None, "other")], key=repr)
+    similar = kept(corpus_pipeline.dissimilar_texts)
+    assert len(similar) == 5 and {(7, "leaking"), (7, "letterless"), (7, "other"), (None, "other")} < set(similar)
+
+
 def test_notices_with_small_changes(spark):
     texts = {k: f"{prose(k, 20)}\n{text.upper().replace(' ', '  ')}.\n{prose(k + 50, 20)}"
              for k, (_, text) in enumerate(TEMPLATES)}
