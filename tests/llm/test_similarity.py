@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.llm.alignment import align, plain
 from reelrank.llm.decontaminate import find_passages
-from reelrank.llm.similar_texts import similar_texts
+from reelrank.llm.similar_texts import matched_prefix, shared_prefixes, similar_texts
 from tests.llm.samples import odd_documents, prose
 
 
@@ -55,6 +56,31 @@ def test_similar_texts_match_brute_force(spark, monkeypatch, block):
     assert max(links) > 20
 
 
+def test_sorted_labels_meet_at_every_length():
+    draw = np.random.default_rng(3)
+    labels = sorted((int(tree), tuple(map(int, label)), row) for row, (tree, *label) in enumerate(
+        draw.integers(0, 2, (90, 7))))
+    table = pa.table({"tree": pa.array([tree for tree, _, _ in labels], pa.int32()),
+                      "label": [np.array(label, ">u2").tobytes() for _, label, _ in labels],
+                      "row": [row for _, _, row in labels]})
+    ties = [tie for batch in shared_prefixes(iter(table.to_batches(max_chunksize=7)), 2) for tie in batch.to_pylist()]
+    for values in range(2, 7):
+        group = {row: row for _, _, row in labels}
+        for tie in ties:
+            if tie["shared"] >= values:
+                old, new = group[tie["a"]], group[tie["b"]]
+                group = {row: new if g == old else g for row, g in group.items()}
+        prefixes = {row: (tree, label[:values]) for tree, label, row in labels}
+        assert len(set(group.values())) == len(set(prefixes.values())) == len({(group[row], prefixes[row]) for row in group})
+
+
+@pytest.mark.parametrize("common, values", [(95, 6), (89, 5), (60, 5)])
+def test_prefix_is_shortened_for_less_similar_matches(spark, common, values):
+    sets = [(row, np.arange(start, start + 100, dtype=np.uint32).tobytes()) for row, start in enumerate([0, 100 - common])]
+    meetings = spark.createDataFrame([(1, 0, 6)], "a long, b long, shared int")
+    assert matched_prefix(meetings, spark.createDataFrame(sets, "row long, grams binary"), 0.8, 0.999) == values
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert similar_texts(none).count() == 0
