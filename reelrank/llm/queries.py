@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import (
-    decontaminate, exact_dedup, html_text, language_id, license_scan, packing, similar_texts, substring_dedup, toxicity)
+    decontaminate, exact_dedup, html_text, language_id, license_scan, mixing, packing, similar_texts, substring_dedup,
+    token_alignment, toxicity, whitening)
 from reelrank.sources.tables import table_path
 
 
@@ -77,3 +78,24 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document its class of similar documents (Jaccard 0.8 of word 5-grams) and its number of links."""
     return similar_texts.similar_texts(read(spark, data_dir, "documents"), threshold=0.8)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer fall on each other in every document.
+
+    tokenizer_dir holds byte_bpe_50k.json and piece_bpe_32k.model; it defaults to TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokenizers(
+        read(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the 16 leading components of all, each scaled to variance one."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"), components=16)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents in the order of a curriculum, with the words that the mix takes of each."""
+    return mixing.mix_documents(read(spark, data_dir, "documents"))
