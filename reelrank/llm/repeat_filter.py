@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from reelrank.llm.batches import small_batches
 from reelrank.llm.words import odd_multipliers
 
 MAX_WIDTH_LOG2 = 29
@@ -72,11 +73,40 @@ class Sketch:
                 pa.decompress(packed, decompressed_size=step, codec="zstd"), np.uint8)
         return bits
 
+    def maybe_repeated(self, keys: np.ndarray) -> np.ndarray:
+        """True where every cell of the key was hit twice or more.
+
+        Unpacks one range of cells after another, so it takes little memory;
+        made for many keys at a time.
+        """
+        alive = np.arange(len(keys))
+        for row, factor in enumerate(odd_multipliers(self.shape.rows, seed=71)):
+            cells = (keys[alive] * factor) >> np.uint64(64 - self.shape.width_log2)
+            ranges = (cells >> np.uint64(SHARD_LOG2)).astype(np.uint16)
+            order = np.argsort(ranges, kind="stable")
+            starts = np.searchsorted(ranges[order], np.arange((1 << self.shape.width_log2 - SHARD_LOG2) + 1))
+            inside = (cells & np.uint64(2**SHARD_LOG2 - 1)).astype(np.uint32)
+            hit = np.zeros(len(alive), bool)
+            first = row << self.shape.width_log2 - SHARD_LOG2
+            for shard, packed in self.parts.value:
+                if 0 <= shard - first < len(starts) - 1:
+                    mine = order[starts[shard - first]:starts[shard - first + 1]]
+                    if len(mine):
+                        bits = np.frombuffer(pa.decompress(packed, decompressed_size=2**SHARD_LOG2 >> 3, codec="zstd"), np.uint8)
+                        hit[mine] = (bits[inside[mine] >> 3] >> (inside[mine] & 7).astype(np.uint8)) & 1 == 1
+            alive = alive[hit]
+        found = np.zeros(len(keys), bool)
+        found[alive] = True
+        return found
+
 
 def _touched(keys: np.ndarray, shape: Shape) -> pa.RecordBatch:
     """The cells of the keys, each named twice at most, by cell range."""
-    cells = np.sort(np.concatenate(shape.cells(keys)).astype(np.uint32 if shape.rows << shape.width_log2 <= 2**32
-                                                             else np.uint64))
+    cells = np.empty(shape.rows * len(keys), np.uint32 if shape.rows << shape.width_log2 <= 2**32 else np.uint64)
+    for row, factor in enumerate(odd_multipliers(shape.rows, seed=71)):
+        cells[row * len(keys):(row + 1) * len(keys)] = (
+            ((keys * factor) >> np.uint64(64 - shape.width_log2)) + np.uint64(row << shape.width_log2))
+    cells.sort()
     third = np.zeros(len(cells), bool)
     third[2:] = cells[2:] == cells[:-2]
     cells = cells[~third]
@@ -129,18 +159,25 @@ def build(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarr
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, count = [], 0
+
+        def gathered() -> np.ndarray:
+            keys = np.concatenate(waiting)
+            waiting.clear()
+            return keys
+
         for batch in batches:
             for keys in keys_of(batch):
                 waiting.append(keys)
                 count += len(keys)
                 if count >= FLUSH_KEYS:
-                    yield _touched(np.concatenate(waiting), shape)
-                    waiting, count = [], 0
+                    yield _touched(gathered(), shape)
+                    count = 0
         if count:
-            yield _touched(np.concatenate(waiting), shape)
+            yield _touched(gathered(), shape)
 
     merged = (rows.mapInArrow(sketched, "shard int, cells int, packed binary")
               .repartition("shard").sortWithinPartitions("shard")
               .mapInArrow(_merged, "shard int, bits binary"))
-    parts = [(shard, bytes(bits)) for shard, bits in merged.collect()]
+    with small_batches(rows.sparkSession):
+        parts = [(shard, bytes(bits)) for shard, bits in merged.collect()]
     return Sketch(shape, rows.sparkSession.sparkContext.broadcast(parts))
