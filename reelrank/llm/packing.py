@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from reelrank.llm.batches import small_batches
-from reelrank.llm.tokens import encoder, share_tokenizer
+from reelrank.llm.tokens import REMEMBERED_WORDS, encoder, share_tokenizer
 from reelrank.llm.words import utf8
 from reelrank.session import new_work_dir
 
@@ -42,16 +42,19 @@ TEXTS_AT_ONCE = 256
 TASK, RANK, BEFORE, PLACE = "_packing_task", "_packing_rank", "_packing_before", "_packing_place"
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
+                 remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Cut documents into pieces of at most ``capacity`` tokens.
 
     Takes doc_id and text; returns doc_id, piece (from 0), start (ids of the
     document before it), length, and ids as little-endian 32-bit numbers.
+    A Python process keeps the ids of as many words as remembered_words says,
+    about 250 bytes each.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(definition.value)
+        words = encoder(definition.value, remembered_words)
         for whole in batches:
             for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch, rows = whole.slice(at, TEXTS_AT_ONCE), []

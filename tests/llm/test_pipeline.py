@@ -53,6 +53,23 @@ def test_rows_with_the_same_or_no_id_are_judged_alone(spark, tmp_path):
     assert len(similar) == 5 and {(7, "leaking"), (7, "letterless"), (7, "other"), (None, "other")} < set(similar)
 
 
+def test_columns_pass_through_and_empty_tables_stay_empty(spark, tmp_path):
+    names = ["file", "place", "row_id", "row", "group", "number", "first", "rank", "members"]
+    schema = ", ".join(["doc_id long, text string, lang string, source string", *(f"`{name}` int" for name in names)])
+    rows = [(k, prose(k, 40) if k % 5 else prose(5, 40), "aa", "s", *range(k, k + len(names))) for k in range(20)]
+    for folder, table in (("some", rows), ("none", [])):
+        spark.createDataFrame(table, schema).write.parquet(f"{tmp_path}/{folder}/documents.parquet")
+        spark.createDataFrame([(1, prose(900, 40))], "item_id long, text string").write.parquet(
+            f"{tmp_path}/{folder}/benchmark.parquet")
+        docs = spark.read.parquet(f"{tmp_path}/{folder}/documents.parquet")
+        for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+            stage(spark, docs, f"{tmp_path}/{folder}").write.parquet(f"{tmp_path}/{folder}/{number}")
+            docs = spark.read.parquet(f"{tmp_path}/{folder}/{number}")
+            assert docs.columns == ["doc_id", "text", "lang", "source", *names]
+        kept = {tuple(row) for row in docs.collect()}
+        assert kept == {row for row in table if row[0] == 0 or row[0] % 5}
+
+
 def test_notices_with_small_changes(spark):
     texts = {k: f"{prose(k, 20)}\n{text.upper().replace(' ', '  ')}.\n{prose(k + 50, 20)}"
              for k, (_, text) in enumerate(TEMPLATES)}
