@@ -91,10 +91,11 @@ def register_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REGISTER_ACCOUNTS_SQL = f"""
 WITH {_ACTIONS_CTE},
-reg AS (SELECT seq, username, email FROM acts WHERE kind = 'register'),
+reg AS (SELECT seq, username, email FROM acts
+        WHERE kind = 'register' AND username IS NOT NULL AND email IS NOT NULL),
 ok AS (SELECT * FROM reg r
-       WHERE (r.email IS NULL OR NOT EXISTS (SELECT 1 FROM accounts a WHERE a.email = r.email))
-         AND (r.email IS NULL OR r.seq = (SELECT min(seq) FROM reg r2 WHERE r2.email = r.email))),
+       WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE a.email = r.email)
+         AND r.seq = (SELECT min(seq) FROM reg r2 WHERE r2.email = r.email)),
 start AS (SELECT coalesce(max(user_id) + 1, 6041) AS s FROM accounts)
 SELECT user_id, username, email FROM accounts
 UNION ALL

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pytest
@@ -33,7 +34,9 @@ def test_a_stopped_merge_starts_afresh(spark, tiny, tmp_path, monkeypatch, finis
 
 def test_a_second_recommendation_run_uses_new_ratings(spark, tiny, tmp_path):
     data, out = str(tmp_path / "data"), str(tmp_path / "out")
-    shutil.copytree(tiny, data, copy_function=shutil.copyfile)
+    os.makedirs(data)  # a folder of its own: the given one may be read-only, and copytree would copy that
+    for name in os.listdir(tiny):
+        shutil.copyfile(os.path.join(tiny, name), os.path.join(data, name))
     first = jobs.run_train_and_recommend(spark, data, out)
     before = jobs.read_model_metrics(spark, out).first()
     fewer = read_table(spark, tiny, "ratings").where("movie_id % 2 = 0")
