@@ -30,8 +30,9 @@ SWEEP_RANKS = (5, 10, 15, 20, 25)
 CANDIDATES = 50
 RECOMMENDATIONS = 10
 # User and movie blocks of a fit.  Each task of the set-up holds blocks x blocks
-# parts, so the number follows the ratings (about ten million a block), not the cores.
-DEFAULT_BLOCKS = 10
+# parts, so the number follows the ratings, not the cores.
+LEAST_BLOCKS = 10
+RATINGS_A_BLOCK = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -40,15 +41,21 @@ class AlsSettings:
     max_iter: int = DEFAULT_MAX_ITER
     reg_param: float = DEFAULT_REG_PARAM
     seed: int = DEFAULT_SEED
-    blocks: int = DEFAULT_BLOCKS
+    blocks: int | None = None  # follows the number of ratings unless given
+
+
+def blocks_for(ratings: int) -> int:
+    """One block for every ten million ratings, ten at least."""
+    return max(LEAST_BLOCKS, -(-ratings // RATINGS_A_BLOCK))
 
 
 def train_als(training: DataFrame, settings: AlsSettings = AlsSettings()) -> ALSModel:
     """Fit explicit, non-negative ALS on (user_id int, movie_id int, rating float)."""
+    blocks = settings.blocks or blocks_for(training.count())
     als = ALS(rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg_param,
               seed=settings.seed, nonnegative=True, implicitPrefs=False,
               userCol="user_id", itemCol="movie_id", ratingCol="rating",
-              numUserBlocks=settings.blocks, numItemBlocks=settings.blocks,
+              numUserBlocks=blocks, numItemBlocks=blocks,
               coldStartStrategy="drop", checkpointInterval=10)
     return als.fit(training.select("user_id", "movie_id", "rating"))
 

@@ -6,6 +6,7 @@ settings), so the queries of one session fit each model once.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.ml.recommendation import ALSModel
@@ -63,7 +64,9 @@ def fitted_model(spark: SparkSession, data_dir: str, scope: str = "train",
             del _MODELS[old]  # fit on files that are no longer there
         ensure_checkpoint_dir(spark)
         rows = training_part(spark, data_dir) if scope == "train" else prepared(spark, data_dir)
-        _MODELS[key] = recommend.train_als(rows, settings)
+        # Parquet knows the number of raw ratings without reading them; prepared ones are no more.
+        blocks = settings.blocks or recommend.blocks_for(Tables(spark, data_dir).ratings.count())
+        _MODELS[key] = recommend.train_als(rows, replace(settings, blocks=blocks))
     return _MODELS[key]
 
 

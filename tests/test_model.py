@@ -178,3 +178,7 @@ def test_candidates_keep_wide_catalog_ids(spark, tiny, monkeypatch):
     wide = movies.limit(1).withColumn("movie_id", F.lit(2 ** 40))
     monkeypatch.setattr(model.Tables, "movies", property(lambda tables: movies.union(wide)), raising=False)
     assert model.recommend_candidates(spark, tiny).where("title is not null").count() > 0
+
+
+def test_blocks_follow_the_number_of_ratings():
+    assert [recommend.blocks_for(n) for n in (0, 5_000, 100_000_000, 100_000_001, 10**10)] == [10, 10, 10, 11, 1000]
