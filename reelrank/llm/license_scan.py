@@ -156,7 +156,8 @@ def statements(text: str) -> list[tuple[str, int, int]]:
         start, at, sure = lead.start(), lead.end(), lead[0][0] in "sS"
         named = _named(text, at)
         if named and (before := BEFORE.search(text[near:start])):
-            start, sure = near + before.start(), True
+            # Books are published under an imprint too: only "licensed" tells by itself.
+            start, sure = near + before.start(), sure or "licen" in before[0].lower()
         while named and (sure or named[2]):
             name, end, _ = named
             found.append((name, start, end))

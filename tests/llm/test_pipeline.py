@@ -99,7 +99,8 @@ def test_licenses_are_told_apart(spark):
         ("Licensed under the MIT License", ["MIT"]), ("It is under the MIT licence.", ["MIT"]),
         ("Licensed under the GPLv2+", ["GPL-2.0-or-later"]), ("SPDX-License-Identifier: MPL-2.0", ["MPL-2.0"]),
         ("Licensed under either MIT or Apache-2.0", ["MIT", "Apache-2.0"]), (bsd, ["BSD-3-Clause"]),
-        ("She studied under MIT professors", []), ("Released under the Mill License", []),
+        ("The book was published under MIT Press in 1990.", []), ("The data are provided under ISC rules.", []),
+        ("It is released under the ISC license.", ["ISC"]), ("She studied under MIT professors", []), ("Released under the Mill License", []),
     ]
     docs = spark.createDataFrame([(k, f"{prose(k, 9)}\n{text}\n{prose(k, 9)}") for k, (text, _) in enumerate(texts)],
                                  "doc_id long, text string")
