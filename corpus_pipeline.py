@@ -22,9 +22,8 @@ from reelrank.llm.batches import stored
 from reelrank.llm.queries import read
 from reelrank.session import new_work_dir
 
-LEAST_LANGUAGE_SHARE = 0.4      # below this no language accounts for the text
-REMEMBERED_WORDS = 150_000      # the Python processes also hold what earlier stages have left in them
-ROW = "__corpus_row"            # names a row while a stage works on it
+LEAST_LANGUAGE_SHARE = 0.4  # below this no language accounts for the text
+ROW = "__corpus_row"        # names a row while a stage works on it
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -102,7 +101,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents, with their ids, sequence and offset."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.assign_sequences(packing.token_pieces(docs, path, remembered_words=REMEMBERED_WORDS))
+    return packing.assign_sequences(packing.token_pieces(docs, path))
 
 
 STAGES = [

@@ -29,12 +29,10 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 class WordEncoder:
     """Encodes words and remembers their ids as little-endian 32-bit numbers."""
 
-    def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
+    def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks are the unit of parallel work
         self.tokenizer = Tokenizer.from_str(definition)
-        self.half = remembered // 2
         self.known: dict[bytes, bytes] = {}
-        self.before: dict[bytes, bytes] = {}
         self.between, = self.tokenizer.encode("\0", add_special_tokens=False).ids
 
     def _learn(self, words: list[bytes]) -> None:
@@ -53,15 +51,12 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, four bytes a token."""
         words = [text.lower().split() for text in texts]  # lowers ASCII letters only
-        if len(self.known) > self.half:
-            self.known, self.before = {}, self.known  # words still in use come back from there
-        missing = set().union(*words).difference(self.known)
-        returned = missing.intersection(self.before)
-        self.known.update((word, self.before[word]) for word in returned)
-        self._learn(list(missing - returned))
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        self._learn(list(set().union(*words).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, part)) for part in words]
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str, remembered: int = REMEMBERED_WORDS) -> WordEncoder:
-    return WordEncoder(definition, remembered)
+def encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
