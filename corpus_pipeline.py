@@ -101,7 +101,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents, with their ids, sequence and offset."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.assign_sequences(packing.token_pieces(docs, path))
+    return packing.pack_documents(docs, path)
 
 
 STAGES = [

@@ -20,7 +20,7 @@ separator id, so an empty one takes a place of length 1.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,15 +42,14 @@ TEXTS_AT_ONCE = 256
 TASK, RANK, BEFORE, PLACE = "_packing_task", "_packing_rank", "_packing_before", "_packing_place"
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
-    """Cut documents into pieces of at most ``capacity`` tokens.
+Batches = Iterator[pa.RecordBatch]
 
-    Takes doc_id and text; returns doc_id, piece (from 0), start (ids of the
-    document before it), length, and ids as little-endian 32-bit numbers.
-    """
+
+def _cutter(docs: DataFrame, tokenizer_path: str, capacity: int) -> Callable[[Batches], Batches]:
+    """What cuts batches of doc_id and text into pieces."""
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         words = encoder(definition.value)
         for whole in batches:
             for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
@@ -64,7 +63,47 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) ->
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
                                                  ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return cut
+
+
+def _ranker(capacity: int) -> Callable[[Batches], Batches]:
+    """What adds to batches of pieces their task and their rank among its pieces of the same length."""
+
+    def rank(batches: Batches) -> Batches:
+        task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        for batch in batches:
+            lengths = batch.column("length").to_numpy()
+            order = np.argsort(lengths, kind="stable")
+            ordered = lengths[order]
+            ranks = np.empty(len(lengths), np.int64)
+            ranks[order] = np.arange(len(lengths)) - np.searchsorted(ordered, ordered) + seen[ordered]
+            seen += np.bincount(lengths, minlength=capacity + 1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.full(len(lengths), task, np.int32)), pa.array(ranks)],
+                [*batch.schema.names, TASK, RANK])
+
+    return rank
+
+
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
+    """Cut documents into pieces of at most ``capacity`` tokens.
+
+    Takes doc_id and text; returns doc_id, piece (from 0), start (ids of the
+    document before it), length, and ids as little-endian 32-bit numbers.
+    """
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        _cutter(docs, tokenizer_path, capacity), PIECES)
+
+
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
+    """The pieces of ``token_pieces`` with the places of ``assign_sequences``.
+
+    Each task cuts and ranks in one Python process, so ids cross over once.
+    """
+    cut, rank = _cutter(docs, tokenizer_path, capacity), _ranker(capacity)
+    ranked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: rank(cut(batches)), f"{PIECES}, {TASK} int, {RANK} long")
+    return _placed(ranked, capacity)
 
 
 def plan_sequences(counts: np.ndarray, capacity: int) -> np.ndarray:
@@ -127,26 +166,18 @@ def assign_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     to the shared folder once, so that ranks stay the same whatever happens
     to an executor.
     """
-    spark = pieces.sparkSession
-    columns = pieces.columns
-    numbered = StructType([*pieces.schema.fields, StructField(TASK, IntegerType()), StructField(RANK, LongType())])
+    ranked = StructType([*pieces.schema.fields, StructField(TASK, IntegerType()), StructField(RANK, LongType())])
+    return _placed(pieces.mapInArrow(_ranker(capacity), ranked), capacity)
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
-            lengths = batch.column("length").to_numpy()
-            order = np.argsort(lengths, kind="stable")
-            ordered = lengths[order]
-            ranks = np.empty(len(lengths), np.int64)
-            ranks[order] = np.arange(len(lengths)) - np.searchsorted(ordered, ordered) + seen[ordered]
-            seen += np.bincount(lengths, minlength=capacity + 1)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(lengths), task, np.int32)), pa.array(ranks)], numbered.names)
 
+def _placed(ranked: DataFrame, capacity: int) -> DataFrame:
+    """Sequence and offset of pieces that know their task and rank."""
+    spark = ranked.sparkSession
+    columns = [name for name in ranked.columns if name not in (TASK, RANK)]
     location = new_work_dir(spark, "pieces")
     with small_batches(spark):
-        pieces.mapInArrow(number, numbered).write.option("compression", "zstd").parquet(location)
-    written = spark.read.schema(numbered).parquet(location)
+        ranked.write.option("compression", "zstd").parquet(location)
+    written = spark.read.schema(ranked.schema).parquet(location)
 
     by_task = written.groupBy("length", TASK).count()
     counts = np.zeros(capacity + 1, np.int64)

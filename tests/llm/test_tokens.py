@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from reelrank.llm.packing import assign_sequences, plan_sequences, token_pieces
+from reelrank.llm.packing import assign_sequences, pack_documents, plan_sequences, token_pieces
 from reelrank.llm.token_totals import TokenTotals, count_tokens
 from tests.llm.samples import odd_documents
 
@@ -20,12 +20,16 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-@pytest.mark.parametrize("capacity", [64, 2048])
-def test_sequences_give_all_documents_back(spark, tokenizer_path, capacity):
+def in_two_steps(docs, path, capacity):
+    return assign_sequences(token_pieces(docs, path, capacity), capacity)
+
+
+@pytest.mark.parametrize("pack, capacity", [(in_two_steps, 64), (pack_documents, 64), (pack_documents, 2048)])
+def test_sequences_give_all_documents_back(spark, tokenizer_path, pack, capacity):
     rows = [(k if doc_id is None else doc_id * 100 + k, text) for k, (doc_id, text) in enumerate(odd_documents())]
     rows.append((99_999, ODD_TEXT))
     docs = spark.createDataFrame([(*row, 1) for row in rows], "doc_id long, text string, length int").repartition(5)
-    placed = assign_sequences(token_pieces(docs, tokenizer_path, capacity), capacity).collect()
+    placed = pack(docs, tokenizer_path, capacity).collect()
     sequences, texts = {}, {}
     for row in placed:
         sequences.setdefault(row.sequence_id, []).append(row)
@@ -47,6 +51,7 @@ def test_sequences_give_all_documents_back(spark, tokenizer_path, capacity):
 def test_empty_table_needs_no_sequence(spark, tokenizer_path):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert assign_sequences(token_pieces(none, tokenizer_path)).count() == 0
+    assert pack_documents(none, tokenizer_path).count() == 0
 
 
 def test_large_pieces_are_matched_in_pairs():
