@@ -6,6 +6,8 @@ Texts are compared without letter case, blanks and ASCII punctuation.
 from __future__ import annotations
 
 import string
+from bisect import bisect
+from operator import itemgetter
 
 import numpy as np
 
@@ -102,9 +104,10 @@ def align(passage: bytes, text: bytes, first: int, width: int) -> tuple[int, int
 
 def apart(matches: list[tuple]) -> list[tuple]:
     """Of (edits, passage, start, end) rows for one text, the best of those that overlap."""
-    kept: dict[int, list[tuple]] = {}
+    kept: dict[int, list[tuple]] = {}  # by passage, in the order of the text
     for match in sorted(set(matches)):
         others = kept.setdefault(match[1], [])
-        if all(match[3] <= other[2] or match[2] >= other[3] for other in others):
-            others.append(match)
+        at = bisect(others, match[2], key=itemgetter(2))
+        if (not at or others[at - 1][3] <= match[2]) and (at == len(others) or match[3] <= others[at][2]):
+            others.insert(at, match)
     return [match for group in kept.values() for match in group]

@@ -4,13 +4,15 @@ An edit changes at most eight of a passage's 8-grams.  So a copy within the
 edit budget shares at least ``length - 7 - 8 * budget`` of them with the
 passage, on diagonals close together.  Shared grams are counted in bands of
 diagonals that overlap by half; only regions that reach the bound are
-verified, by banded alignment.
+verified, by banded alignment.  A gram that a passage repeats is indexed once
+for each stretch of half a band, so repetitive texts stay cheap.
 
 Benchmarks are indexed in blocks of bounded size, one broadcast each, so
 their number is free.
 
-Defined results: null texts match nothing; passages under 16 bytes without
-blanks and punctuation are no evidence and are left out.
+Defined results: null texts match nothing.  Passages under 16 bytes, without
+blanks and punctuation, match only as the same whole words; those under 8
+bytes, a word or two, are no evidence and match nothing.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from reelrank.llm.batches import stored
 from reelrank.llm.words import utf8
 
 EDIT_SHARE = 0.1         # edits for each byte of a passage
-LEAST_BYTES = 16
+WHOLE_WORDS = 16         # bytes; shorter passages match only whole words
+PLACES_AT_ONCE = 50_000  # of a text, when grams are looked up
 BLOCK_BYTES = 4_000_000  # benchmark text in one index
 MATCHES = "doc_id long, item_id long, start long, end long, edits int"
 
@@ -43,32 +46,57 @@ class Benchmark:
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> Benchmark:
-        known = sorted((item, passage) for item, text in rows if len(passage := plain(text.encode())) >= LEAST_BYTES)
+        known = sorted((item, passage) for item, text in rows if len(passage := plain(text.encode())) >= GRAM)
         lengths = np.array([len(passage) for _, passage in known], np.int64)
         # The bound has to stay above zero, so short passages get fewer edits.
         budgets = np.minimum((EDIT_SHARE * lengths).astype(np.int64), (lengths - GRAM) // GRAM)
-        entries = [(found := grams(passage), np.arange(len(found))) for _, passage in known]
+        entries = []
+        for (_, passage), budget in zip(known, budgets.tolist()):
+            found = grams(passage)
+            stretches = np.arange(len(found), dtype=np.uint64) // np.uint64(budget + 1)
+            found, stretches = np.unique(np.stack([found, stretches]), axis=1)
+            entries.append((found, stretches.astype(np.int64)))
         return cls([item for item, _ in known], [passage for _, passage in known], GramIndex(entries), budgets,
                    lengths - GRAM + 1 - GRAM * budgets)
 
-    def find(self, text: bytes) -> list[tuple[int, int, int, int]]:
-        """(edits, item, start, end) in the plain text."""
-        places, passages, inner = self.index.hits(grams(text))
-        if not len(places):
+    def _regions(self, text: bytes) -> list[tuple[int, int]]:
+        """(passage, first diagonal) of every two adjacent bands that share enough grams with a passage."""
+        values, keys, counts = grams(text), [], []
+        for at in range(0, len(values), PLACES_AT_ONCE):
+            places, passages, stretches = self.index.hits(values[at:at + PLACES_AT_ONCE])
+            # The gram lies in this band or the one before, so in one of three pairs of bands.
+            bands = (places + at) // (self.budgets[passages] + 1) - stretches + (1 << 32)
+            found, count = np.unique(bands | passages << 34, return_counts=True)
+            keys += [found, found - 1, found - 2]
+            counts += [count] * 3
+        if not keys:
             return []
-        half = self.budgets[passages] + 1  # bands of twice this width, each starting half a width later
-        bands = (places - inner + (1 << 32)) // half
-        keys, counts = np.unique(np.concatenate([bands, bands - 1]) | np.tile(passages, 2) << 34, return_counts=True)
-        owners = keys >> 34
-        reached = counts >= self.bounds[owners]
-        found = []
-        for key, owner in zip(keys[reached].tolist(), owners[reached].tolist()):
+        regions, at = np.unique(np.concatenate(keys), return_inverse=True)
+        owners = regions >> 34
+        reached = np.bincount(at, np.concatenate(counts), len(regions)) >= self.bounds[owners]
+        owners, bands = owners[reached], (regions[reached] & (1 << 34) - 1) - (1 << 32)
+        return list(zip(owners.tolist(), (bands * (self.budgets[owners] + 1)).tolist()))
+
+    def find(self, text: bytes) -> list[tuple[int, int, int, int]]:
+        """(item, start, end, edits) of each passage, in characters of the text."""
+        searched, found = plain(text), []
+        for owner, first in self._regions(searched):
             budget = int(self.budgets[owner])
-            first = (key & (1 << 34) - 1) * (budget + 1) - (1 << 32)
-            edits, start, end = align(self.passages[owner], text, first - budget, 4 * budget + 2)
+            edits, start, end = align(self.passages[owner], searched, first - budget, 4 * budget + 2)
             if edits <= budget:
-                found.append((edits, self.items[owner], start, end))
-        return apart(found)
+                found.append((edits, owner, start, end))
+        if not found:
+            return []
+        written = text.decode("utf-8", "replace")
+        places = characters(written)
+
+        def inside_word(at: int) -> bool:
+            return 0 < at < len(written) and written[at - 1].isalnum() and written[at].isalnum()
+
+        spans = [(edits, owner, int(places[start]), int(places[end - 1]) + 1) for edits, owner, start, end in found]
+        return [(self.items[owner], start, end, edits) for edits, owner, start, end in apart([
+            span for span in spans if len(self.passages[span[1]]) >= WHOLE_WORDS
+            or not inside_word(span[2]) and not inside_word(span[3])])]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -92,11 +120,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 rows = []
                 for row, text in enumerate(utf8(batch.column("text"))):
-                    if matches := known.find(plain(text)):
-                        places = characters(text.decode("utf-8", "replace"))
+                    if matches := known.find(text):
                         doc_id = batch.column("doc_id")[row].as_py()
-                        rows += [(doc_id, item, int(places[start]), int(places[end - 1]) + 1, edits)
-                                 for edits, item, start, end in matches]
+                        rows += [(doc_id, *match) for match in matches]
                 if rows:
                     kinds = [pa.int64()] * 4 + [pa.int32()]
                     yield pa.RecordBatch.from_arrays(

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from reelrank.llm.alignment import align, plain
-from reelrank.llm.decontaminate import find_passages
+from reelrank.llm.decontaminate import Benchmark, find_passages
 from reelrank.llm.similar_texts import matched_prefix, shared_prefixes, similar_texts
 from tests.llm.samples import odd_documents, prose
 
@@ -109,6 +110,22 @@ def test_alignment_matches_full_table():
         assert 0 <= start <= end <= len(text) and abs(end - start - len(passage)) <= edits
 
 
+def test_short_passages_match_whole_words():
+    known = Benchmark.of([(1, "Blue whale"), (2, "a b"), (3, "the end of it")])
+    assert known.find(b"A blue, whale! And the end of it") == [(1, 2, 13, 0), (3, 19, 32, 0)]
+    assert known.find(b"ablue whale, blue whales, blue while, a b, bathe end of it") == []
+
+
+def test_repetitive_texts_take_little_time():
+    laugh, began = "haha" * 300, time.perf_counter()
+    known = Benchmark.of([(1, laugh), (2, prose(1, 40)), (3, "ha" * 6)])
+    found = known.find(("ha" * 500_000 + " " + prose(1, 40)).encode())
+    spans = sorted((start, end) for item, start, end, _ in found if item == 1)
+    assert all(0 <= start - end < len(laugh) for (_, end), (start, _) in zip(spans, spans[1:]))  # no room for another
+    assert spans[0][0] == 0 and spans[-1][1] > 1_000_000 - len(laugh) and 2 in {row[0] for row in found}
+    assert time.perf_counter() - began < 60
+
+
 def test_passages_with_small_changes_are_found(spark, monkeypatch):
     monkeypatch.setattr("reelrank.llm.decontaminate.BLOCK_BYTES", 900)
     items = [(k, prose(70 + k, 14 + k)) for k in range(12)] + [(50, None), (51, "short"), (3, prose(73, 17))]
