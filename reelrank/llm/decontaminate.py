@@ -53,9 +53,13 @@ class Benchmark:
         entries = []
         for (_, passage), budget in zip(known, budgets.tolist()):
             found = grams(passage)
-            stretches = np.arange(len(found), dtype=np.uint64) // np.uint64(budget + 1)
-            found, stretches = np.unique(np.stack([found, stretches]), axis=1)
-            entries.append((found, stretches.astype(np.int64)))
+            stretches = np.arange(len(found)) // (budget + 1)
+            (values, stretches), first, times = np.unique(
+                np.stack([found, stretches.astype(np.uint64)]), axis=1, return_index=True, return_counts=True)
+            # The last bit tells that a gram repeats; its place is then that of the stretch.
+            repeats = times > 1
+            places = np.where(repeats, stretches.astype(np.int64) * (budget + 1), first)
+            entries.append((values, places << 1 | repeats))
         return cls([item for item, _ in known], [passage for _, passage in known], GramIndex(entries), budgets,
                    lengths - GRAM + 1 - GRAM * budgets)
 
@@ -63,12 +67,18 @@ class Benchmark:
         """(passage, first diagonal) of every two adjacent bands that share enough grams with a passage."""
         values, keys, counts = grams(text), [], []
         for at in range(0, len(values), PLACES_AT_ONCE):
-            places, passages, stretches = self.index.hits(values[at:at + PLACES_AT_ONCE])
-            # The gram lies in this band or the one before, so in one of three pairs of bands.
-            bands = (places + at) // (self.budgets[passages] + 1) - stretches + (1 << 32)
-            found, count = np.unique(bands | passages << 34, return_counts=True)
-            keys += [found, found - 1, found - 2]
-            counts += [count] * 3
+            places, passages, entries = self.index.hits(values[at:at + PLACES_AT_ONCE])
+            if not len(places):
+                continue
+            bands = (places + at - (entries >> 1)) // (self.budgets[passages] + 1) + (1 << 32) | passages << 34
+            found, count = np.unique(bands, return_counts=True)
+            keys += [found, found - 1]
+            counts += [count, count]
+            # A gram that repeats in its stretch may also lie in the band before.
+            if len(repeated := bands[entries & 1 == 1]):
+                found, count = np.unique(repeated, return_counts=True)
+                keys.append(found - 2)
+                counts.append(count)
         if not keys:
             return []
         regions, at = np.unique(np.concatenate(keys), return_inverse=True)
