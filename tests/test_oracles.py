@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from reelrank.plans import catalog, quality, reports
+from reelrank.plans import accounts, catalog, quality, reports
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (accounts.merge_duplicate_accounts, accounts.MERGE_DUPLICATE_ACCOUNTS_SQL),
     (reports.top_rated_movies, reports.TOP_RATED_MOVIES_SQL),
     (reports.most_rated_movies, reports.MOST_RATED_MOVIES_SQL),
     (reports.trending_movies, reports.TRENDING_MOVIES_SQL),
