@@ -182,3 +182,9 @@ def test_candidates_keep_wide_catalog_ids(spark, tiny, monkeypatch):
 
 def test_blocks_follow_the_number_of_ratings():
     assert [recommend.blocks_for(n) for n in (0, 5_000, 100_000_000, 100_000_001, 10**10)] == [10, 10, 10, 11, 1000]
+
+
+def test_a_fit_lets_go_of_what_earlier_iterations_sent(spark, monkeypatch):
+    monkeypatch.setattr(recommend.ALS, "fit", lambda als, rows: als)
+    rows = spark.createDataFrame([(1, 1, 4.0)], "user_id int, movie_id int, rating float")
+    assert 0 < recommend.train_als(rows).getCheckpointInterval() <= 2
