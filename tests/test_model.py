@@ -184,6 +184,32 @@ def test_blocks_follow_the_number_of_ratings():
     assert [recommend.blocks_for(n) for n in (0, 5_000, 100_000_000, 100_000_001, 10**10)] == [10, 10, 10, 11, 1000]
 
 
+def test_different_movies_that_tie_at_the_cut_go_to_the_lowest_ids(spark):
+    # Every movie scores 1 for user 1, though their vectors differ.
+    movies = {m: [m / 64, 1 - m / 64] for m in range(1, 64)}
+    got = _ranked(recommend.recommend_candidates(_Factors(spark, {1: [1.0, 1.0]}, movies).model, 3))
+    assert got[1] == [(1, 1.0), (2, 1.0), (3, 1.0)]
+
+
+def test_best_movies_over_many_blocks_match_brute_force(spark, monkeypatch):
+    import numpy as np
+    from reelrank.operators import top_scores
+    monkeypatch.setattr(top_scores, "USERS_A_TASK", 400)
+    monkeypatch.setattr(top_scores, "MOVIES_A_BLOCK", 900)
+    draw = np.random.default_rng(4)
+    # Small whole numbers, so that scores are exact and many of them tie; some vectors are all zero.
+    users, movies = draw.integers(0, 4, (1500, 4)), draw.integers(0, 9, (4000, 4)) * draw.integers(0, 2, (4000, 1))
+    users[:20] = 0
+    ids = draw.permutation(100_000)[:4000] - 50_000
+    frames = [spark.createDataFrame([(int(key), list(map(float, vector))) for key, vector in zip(keys, side)],
+                                    "id int, features array<float>") for keys, side in ((range(1500), users), (ids, movies))]
+    found = {row.user_id: row for row in top_scores.best_movies(*frames, 20).collect()}
+    assert len(found) == 1500
+    for user, scores in enumerate(users @ movies.T):
+        order = np.lexsort([ids, -scores])[:20]
+        assert found[user].movie_ids == ids[order].tolist() and found[user].scores == scores[order].tolist()
+
+
 def test_a_fit_lets_go_of_what_earlier_iterations_sent(spark, monkeypatch):
     monkeypatch.setattr(recommend.ALS, "fit", lambda als, rows: als)
     rows = spark.createDataFrame([(1, 1, 4.0)], "user_id int, movie_id int, rating float")
