@@ -6,11 +6,8 @@
 2. Equal sets are one class from here on, so a group of copies costs as much
    as one document, however large it is.
 3. Each tree of the forest is its labels in order, so one sort brings
-   together what shares a prefix, of any length.  Matching starts with whole
-   labels.  A sample of the matches is compared; while the least similar
-   pair that counts would be missed too often at this length, the prefix is
-   shortened by a value.  It never gets shorter than pairs at the threshold
-   itself need.
+   together what shares a prefix.  The prefix is as short as pairs at the
+   threshold itself need to meet often enough, whatever the texts are.
 4. Classes that meet are tied to the first that shares their prefix, never
    pair by pair; connected candidates are then compared exactly.  Large groups are
    split into blocks, and each task compares two blocks and returns only
@@ -39,7 +36,6 @@ from reelrank.session import new_work_dir
 WORDS = 5
 TREES = 20
 LABEL_VALUES = 6            # MinHash values in a label, two bytes each
-SAMPLED_PAIRS = 1000        # matches compared for each length of prefix
 BLOCK_HASHES = 400_000      # 5-grams that a task holds from one side
 SETS = "doc_id long, set_key binary, size long, grams binary, labels array<binary>"
 
@@ -112,35 +108,6 @@ def shared_prefixes(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterato
                                          ["a", "b", "shared"])
 
 
-def _similarity(pair: pa.Table) -> pa.Table:
-    one, other = (np.frombuffer(raw, np.uint32) for raw in pair.column("grams").to_pylist())
-    common = len(np.intersect1d(one, other, assume_unique=True))
-    return pa.table({"similarity": [common / (len(one) + len(other) - common)]})
-
-
-def matched_prefix(meetings: DataFrame, sets: DataFrame, threshold: float, target_recall: float) -> int:
-    """The longest prefix, in values, at which the least similar pair found so far is found often enough.
-
-    Takes meetings (a, b, shared) and sets (row, grams).
-    """
-    shortest, least = shortest_prefix(threshold, target_recall), 1.0
-    for values in range(LABEL_VALUES, shortest, -1):
-        pairs = (meetings.where(F.col("shared") == values).orderBy(F.xxhash64("a", "b"), "a", "b")
-                 .limit(SAMPLED_PAIRS).collect())
-        sides = [(number, row) for number, pair in enumerate(pairs) for row in (pair.a, pair.b)]
-        if not sides:
-            continue
-        sides = F.broadcast(sets.sparkSession.createDataFrame(sides, "pair long, row long"))
-        found = (sets.join(sides, "row").select("pair", "grams").groupBy("pair")
-                 .applyInArrow(_similarity, "similarity double")
-                 .where(F.col("similarity") >= threshold - 1e-9).agg(F.min("similarity")).first()[0])
-        if found is not None:
-            least = min(least, found)
-            if recall(least, values) >= target_recall:
-                return values
-    return shortest
-
-
 def compare(ids: np.ndarray, sides: np.ndarray, copies: np.ndarray, sets: list[np.ndarray],
             threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """For each set how many documents are similar, and a similar set that ties it to its group.
@@ -196,10 +163,9 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, target_recall: float
     # What shares the shortest prefix is in one partition, so no longer one is cut.
     (trees.repartition("tree", F.substring("label", 1, 2 * shortest)).sortWithinPartitions("tree", "label", "row")
      .mapInArrow(lambda batches: shared_prefixes(batches, shortest), "a long, b long, shared int")
-     .groupBy("a", "b").agg(F.max("shared").alias("shared")).write.parquet(f"{location}-meetings"))
-    meetings = spark.read.schema("a long, b long, shared int").parquet(f"{location}-meetings")
-    values = matched_prefix(meetings, rows.select("row", "grams"), threshold, target_recall)
-    candidates = components(meetings.where(F.col("shared") >= values).select("a", "b"))
+     .select("a", "b").distinct().write.parquet(f"{location}-meetings"))
+    meetings = spark.read.schema("a long, b long").parquet(f"{location}-meetings")
+    candidates = components(meetings.select("a", "b"))
     candidates = candidates.unionByName(candidates.select(F.col("root").alias("node"), "root").distinct())
 
     # Small groups share a task; a large one is cut into blocks, and every pair of blocks meets once.

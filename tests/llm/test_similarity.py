@@ -11,7 +11,7 @@ import pytest
 
 from reelrank.llm.alignment import align, plain
 from reelrank.llm.decontaminate import Benchmark, find_passages
-from reelrank.llm.similar_texts import matched_prefix, shared_prefixes, similar_texts
+from reelrank.llm.similar_texts import recall, shared_prefixes, shortest_prefix, similar_texts
 from tests.llm.samples import odd_documents, prose
 
 
@@ -75,11 +75,11 @@ def test_sorted_labels_meet_at_every_length():
         assert len(set(group.values())) == len(set(prefixes.values())) == len({(group[row], prefixes[row]) for row in group})
 
 
-@pytest.mark.parametrize("common, values", [(95, 6), (89, 5), (60, 5)])
-def test_prefix_is_shortened_for_less_similar_matches(spark, common, values):
-    sets = [(row, np.arange(start, start + 100, dtype=np.uint32).tobytes()) for row, start in enumerate([0, 100 - common])]
-    meetings = spark.createDataFrame([(1, 0, 6)], "a long, b long, shared int")
-    assert matched_prefix(meetings, spark.createDataFrame(sets, "row long, grams binary"), 0.8, 0.999) == values
+@pytest.mark.parametrize("common, values", [(95, 5), (89, 5), (60, 5)])
+def test_prefix_is_shortened_for_less_similar_matches(common, values):
+    # The prefix suits the least similar pair that counts, whatever pairs the texts hold.
+    assert shortest_prefix(0.8, 0.999) == values
+    assert recall(max(0.8, common / (200 - common)), values) >= 0.999 > recall(0.8, values + 1)
 
 
 def test_no_documents(spark):
