@@ -214,3 +214,12 @@ def test_a_fit_lets_go_of_what_earlier_iterations_sent(spark, monkeypatch):
     monkeypatch.setattr(recommend.ALS, "fit", lambda als, rows: als)
     rows = spark.createDataFrame([(1, 1, 4.0)], "user_id int, movie_id int, rating float")
     assert 0 < recommend.train_als(rows).getCheckpointInterval() <= 2
+
+
+def test_first_unseen_fills_up_from_the_rest_of_the_list(spark):
+    # Made-up lists: user 1 has seen two movies, one of them twice, user 2 none, user 3 all; one score is NaN.
+    lists = spark.createDataFrame([(1, [9, 7, 8, 5], [4.0, 3.0, 3.0, 1.0]), (2, [9, 7, 8], [float("nan"), 2.0, 1.0]), (3, [9], [1.0])],
+                                  "user_id int, movie_ids array<int>, scores array<float>")
+    seen = spark.createDataFrame([(1, 9), (1, 8), (1, 8), (3, 9), (3, 1), (4, 7)], "user_id int, movie_id int")
+    got = {tuple(row) for row in recommend.first_unseen(lists, seen, 2).collect()}
+    assert got == {(1, 7, 3.0), (1, 5, 1.0), (2, 7, 2.0), (2, 8, 1.0)}
