@@ -223,3 +223,18 @@ def test_first_unseen_fills_up_from_the_rest_of_the_list(spark):
     seen = spark.createDataFrame([(1, 9), (1, 8), (1, 8), (3, 9), (3, 1), (4, 7)], "user_id int, movie_id int")
     got = {tuple(row) for row in recommend.first_unseen(lists, seen, 2).collect()}
     assert got == {(1, 7, 3.0), (1, 5, 1.0), (2, 7, 2.0), (2, 8, 1.0)}
+
+
+def test_ratings_are_prepared_once(spark, tiny):
+    model.prepared(spark, tiny)
+    rows = model.prepared(spark, tiny)
+    assert "Aggregate" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert rows.exceptAll(model.prepared_ratings(model.Tables(spark, tiny).ratings)).isEmpty()
+
+
+def test_changed_ratings_are_prepared_again(spark, tmp_path):
+    folder = str(tmp_path / "ratings.parquet")
+    for rating in (2.0, 3.0):  # made-up ratings
+        spark.createDataFrame([(1, 1, rating, int(rating))], "user_id long, movie_id long, rating double, timestamp long"
+                              ).write.mode("append").parquet(folder)
+        assert [row.rating for row in model.prepared(spark, str(tmp_path)).collect()] == [rating]
