@@ -238,3 +238,8 @@ def test_changed_ratings_are_prepared_again(spark, tmp_path):
         spark.createDataFrame([(1, 1, rating, int(rating))], "user_id long, movie_id long, rating double, timestamp long"
                               ).write.mode("append").parquet(folder)
         assert [row.rating for row in model.prepared(spark, str(tmp_path)).collect()] == [rating]
+
+
+def test_models_do_not_hold_on_to_what_their_fit_shuffled(spark, tiny):
+    fitted = model.fitted_model(spark, tiny, "train")
+    assert fitted.userFactors.inputFiles() and fitted.itemFactors.inputFiles()
