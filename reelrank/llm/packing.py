@@ -23,7 +23,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -39,7 +38,9 @@ SEPARATOR = b"\0\0\0\0"
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 TEXTS_AT_ONCE = 256
 # Columns that a piece carries while it looks for its place.
-TASK, RANK, BEFORE, PLACE = "_packing_task", "_packing_rank", "_packing_before", "_packing_place"
+TASK, RANK, BEFORE = "_packing_task", "_packing_rank", "_packing_before"
+STEPS, PLACE = "_packing_steps", "_packing_place"
+STEP = "first_rank long, sequence long, each long, offset long"
 
 
 Batches = Iterator[pa.RecordBatch]
@@ -183,20 +184,18 @@ def _placed(ranked: DataFrame, capacity: int) -> DataFrame:
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in by_task.groupBy("length").agg(F.sum("count")).collect():
         counts[length] = count
-    plan = spark.sparkContext.broadcast(plan_sequences(counts, capacity))
+    steps: dict[int, list[tuple]] = {}
+    for length, *step in plan_sequences(counts, capacity).tolist():
+        steps.setdefault(length, []).append(tuple(step))
+    plan = spark.createDataFrame(list(steps.items()), f"length long, {STEPS} array<struct<{STEP}>>")
     earlier = Window.partitionBy("length").orderBy(TASK).rowsBetween(Window.unboundedPreceding, -1)
-    before = by_task.select("length", TASK, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(BEFORE))
-
-    # Only the length and rank go to Python, not the ids.
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        steps, lengths, ranks = plan.value, length.to_numpy(), rank.to_numpy()
-        keys = steps[:, 0] << 48 | steps[:, 1]
-        _, first_rank, first_sequence, each, offset = steps[
-            np.searchsorted(keys, lengths << 48 | ranks, side="right") - 1].T
-        turn = ranks - first_rank
-        return pd.DataFrame({"sequence_id": first_sequence + turn // each, "offset": offset + turn % each * lengths})
-
-    return (written.join(before, ["length", TASK])
-            .select(*columns, place("length", F.col(RANK) + F.col(BEFORE)).alias(PLACE))
-            .select(*columns, f"{PLACE}.sequence_id", f"{PLACE}.offset"))
+    before = (by_task.select("length", TASK, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(BEFORE))
+              .groupBy(TASK).agg(F.map_from_entries(F.collect_list(F.struct("length", BEFORE))).alias(BEFORE)))
+
+    # Both sides have a row for each task or length, however many pieces there are; so the ids stay where they are.
+    rank = F.col(RANK) + F.element_at(BEFORE, F.col("length"))
+    step = F.array_max(F.filter(STEPS, lambda step: step["first_rank"] <= rank))  # the last one begun
+    return (written.join(F.broadcast(before), TASK).join(F.broadcast(plan), "length")
+            .withColumn(PLACE, step).withColumn(RANK, rank - F.col(f"{PLACE}.first_rank"))
+            .select(*columns, F.expr(f"{PLACE}.sequence + {RANK} div {PLACE}.each").alias("sequence_id"),
+                    F.expr(f"{PLACE}.offset + {RANK} % {PLACE}.each * length").alias("offset")))

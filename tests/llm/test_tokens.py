@@ -54,6 +54,17 @@ def test_empty_table_needs_no_sequence(spark, tokenizer_path):
     assert pack_documents(none, tokenizer_path).count() == 0
 
 
+def test_pieces_find_their_places_without_moving(spark, tokenizer_path):
+    docs = spark.createDataFrame([(k, "a b " * k) for k in range(40)], "doc_id long, text string").repartition(4)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = pack_documents(docs, tokenizer_path, 32)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and "Python" not in plan
+
+
 def test_large_pieces_are_matched_in_pairs():
     counts = np.zeros(101, int)
     counts[[60, 40, 35, 50, 34]] = [3, 2, 1, 4, 5]
