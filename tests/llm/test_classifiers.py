@@ -84,6 +84,27 @@ def test_toxicity_of_held_out_texts(spark):
     assert len(found) == 401 and all(row.predicted == int(row.score >= 0.7) for row in found.values())
 
 
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    # "grobian" stands for an insult; the texts are made up. Only the longest ones and those of later tasks show it.
+    monkeypatch.setattr(toxicity, "TEXTS_A_TASK", 150)
+    texts = {k: prose(k, 4000 if k % 8 == 0 else 60) + (" grobian" if k % 4 == 0 else "") for k in range(600)}
+    docs = spark.createDataFrame([(k, text, "aa") for k, text in texts.items()], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in texts], "doc_id long, toxic int")
+    learned = []
+    total = toxicity._total
+
+    def counting(rows, measure):
+        learned.append(rows.count())
+        return total(rows, measure)
+
+    monkeypatch.setattr(toxicity, "_total", counting)
+    model = toxicity.train(docs, labels)
+    kept_out = docs.where("pmod(xxhash64(doc_id, 6), 4) = 0").count()
+    assert learned[0] == 600 and learned[-1] == 600 - kept_out
+    found = {row.doc_id: row.predicted for row in toxicity.score(docs, model).collect()}
+    assert np.mean([found[k] == int(k % 4 == 0) for k in texts]) > 0.95
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
