@@ -76,6 +76,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stored: di
                 root: str) -> None:
     """Write the overlays of one de-duplicated batch, then record it."""
     source.write_delta(batch, root, batch_id)
+    # Every use of the stream's own batch would look up its actions in the state store again.
+    batch = source.read_deltas(spark, root, SCHEMAS["web_actions"]).filter(F.col("batch_id") == batch_id).drop("batch_id")
     log = source.read_deltas(spark, root, SCHEMAS["web_actions"]).filter(F.col("batch_id") <= batch_id) \
         .drop("batch_id")
 

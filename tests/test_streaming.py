@@ -129,3 +129,18 @@ def test_stream_merge_equals_batch_merge(spark, data):
     for name in MERGED_TABLES:
         cols = [f.name for f in SCHEMAS[name].fields if f.name in want[name].columns]
         assert bag(stream_merge.read_merged(spark, tiny, root, name), cols) == bag(want[name], cols), name
+
+
+def test_merge_evaluates_a_batch_once(spark, tiny):
+    # A use of the stream's batch is a pass through its state store.
+    actions = read_table(spark, tiny, "web_actions").dropDuplicates(["seq"])
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    stored = {name: read_table(spark, tiny, name) for name in MERGED_TABLES}
+    stream_merge.apply_batch(spark, actions.mapInArrow(count, actions.schema), 0, stored, fresh("one-batch"))
+    assert passed.value == actions.count() > 0
