@@ -243,3 +243,17 @@ def test_changed_ratings_are_prepared_again(spark, tmp_path):
 def test_models_do_not_hold_on_to_what_their_fit_shuffled(spark, tiny):
     fitted = model.fitted_model(spark, tiny, "train")
     assert fitted.userFactors.inputFiles() and fitted.itemFactors.inputFiles()
+
+
+def test_evaluation_scores_test_rows_in_place(spark):
+    # Made-up factors and ratings; user 9 and movie 8 were never trained.
+    fitted = _Factors(spark, {1: [1.0, 0.0], 2: [0.0, 2.0]}, {5: [4.0, 1.0], 6: [1.0, 1.0]}).model
+    test = spark.createDataFrame([(1, 5, 3.0), (1, 6, 1.0), (2, 5, 5.0), (9, 5, 4.0), (2, 8, 1.0)],
+                                 "user_id int, movie_id int, rating float")
+    fitted.setColdStartStrategy("drop")
+    got = recommend.evaluate_model(fitted, test, 3.0)
+    assert got.first() == recommend.evaluate_predictions(test, recommend.predict(fitted, test), 3.0).first()
+    assert (got.first().test_rows, got.first().evaluated, got.first().cold_start_dropped) == (5, 3, 2)
+    # One join finds the users' vectors and one the movies'.
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+    assert fitted.getColdStartStrategy() == "drop"
